@@ -240,10 +240,11 @@ class KeyedTable:
         keyed.require_not_null(batch, self.spec.key)
         return self.commit(keyed.bulk_insert_rows(batch, instant), instant, "replace")
 
-    def restore(self, instant: str) -> Commit:
-        """Undo every commit after ``instant``; the undo is itself a recorded commit."""
+    def restore(self, instant: str, at: str | None = None) -> Commit:
+        """Undo every commit after ``instant``; the undo is itself a recorded commit,
+        at ``at`` (now by default), after every earlier commit."""
         latest = max((c.instant for c in self.records()), default=instant)
-        at = max(now_instant(), f"{int(latest) + 1:017d}")
+        at = max(at or now_instant(), f"{int(latest) + 1:017d}")
         write = uuid.uuid4().hex
         rec = Commit(at, "restore", write, None, instant)
         self._record([rec], write)
