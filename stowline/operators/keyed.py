@@ -37,10 +37,6 @@ _PV = "_pv"
 _CUT = "_cut"
 
 
-class NullKeyError(ValueError):
-    """A keyed write received a NULL record key or a NULL ordering value."""
-
-
 @dataclass(frozen=True)
 class KeySpec:
     """How rows of a keyed table are identified and ordered.
@@ -129,15 +125,14 @@ def tag(batch: DataFrame, op: str, commit: str) -> DataFrame:
     return batch.withColumns({COMMIT: F.lit(commit), OP: F.lit(op)})
 
 
-def require_not_null(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fail the write when any of ``columns`` is NULL in the batch."""
-    bad = None
-    for c in columns:
-        term = F.col(c).isNull()
-        bad = term if bad is None else bad | term
-    if bad is not None and batch.where(bad).limit(1).count() > 0:
-        raise NullKeyError(f"NULL value in {', '.join(columns)} of a keyed write")
-    return batch
+def fail_on_null(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The batch, failing the job that reads it at the first NULL in ``columns``.
+
+    The check runs inside the write itself, so it costs no extra pass.
+    """
+    checks = {c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL {c} in a keyed write")))
+              .otherwise(F.col(c)) for c in columns}
+    return batch.withColumns(checks)
 
 
 def split_on_null(batch: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:

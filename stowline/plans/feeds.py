@@ -173,3 +173,19 @@ def approx_hot_keys(spark: SparkSession, folder: str, share: float = 0.01) -> Da
     return (counts.withColumn("share", F.col("_c") / F.lit(float(total)))
                   .where(F.col("share") >= share).select("customer_id", "share"))
 
+
+
+def stale_current_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose rows after the arrival-order upsert are older than their
+    newest version by update time: what late or resent deliveries left behind.
+
+    One row per such id with the newest update time the table holds, the newest
+    the feed holds and the delivery that carried it.
+    """
+    from stowline.plans.loads import load_customers_upsert
+    held = load_customers_upsert(spark, folder).groupBy("id").agg(
+        F.max("updated_date").alias("table_updated_date"))
+    newest = latest_customer_by_update_time(spark, folder).select(
+        "id", F.col("updated_date").alias("newest_updated_date"), F.col("batch_id").alias("newest_batch_id"))
+    return (held.join(newest, "id").where(F.col("table_updated_date") < F.col("newest_updated_date"))
+                .select("id", "table_updated_date", "newest_updated_date", "newest_batch_id"))

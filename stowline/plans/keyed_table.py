@@ -189,7 +189,11 @@ class KeyedTable:
             WRITE: F.lit(write), PART: empty_as_null(part.cast("string"))})
         # rebalance: about one file per partition value, with hot partition
         # values split by adaptive execution instead of landing in one task.
-        out.hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(self.data_path)
+        # Readers only see recorded commits, so the job commit need not be atomic
+        # and task outputs can be moved into place once (committer version 2).
+        (out.hint("rebalance", PART).write.mode("append")
+            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+            .partitionBy(PART).parquet(self.data_path))
 
     def commit(self, rows: DataFrame, instant: str, operation: str,
                batch_id: int | None = None) -> Commit:
@@ -212,12 +216,15 @@ class KeyedTable:
         return recs
 
     def upsert(self, batch: DataFrame, instant: str, batch_id: int | None = None) -> Commit:
-        keyed.require_not_null(batch, [*self.spec.key, *self.spec.order[:1]])
-        return self.commit(keyed.upsert_rows(batch, self.spec, instant), instant, "upsert", batch_id)
+        """Precombine the batch and let it supersede its identities. A NULL key or
+        NULL ordering value fails the write, which then leaves no visible rows."""
+        checked = keyed.fail_on_null(batch, [*self.spec.key, *self.spec.order[:1]])
+        return self.commit(keyed.upsert_rows(checked, self.spec, instant), instant, "upsert", batch_id)
 
     def bulk_insert(self, batch: DataFrame, instant: str, batch_id: int | None = None) -> Commit:
-        keyed.require_not_null(batch, self.spec.key)
-        return self.commit(keyed.bulk_insert_rows(batch, instant), instant, "bulk_insert", batch_id)
+        """Append every batch row, duplicates kept; a NULL key fails the write."""
+        checked = keyed.fail_on_null(batch, self.spec.key)
+        return self.commit(keyed.bulk_insert_rows(checked, instant), instant, "bulk_insert", batch_id)
 
     def delete(self, batch: DataFrame, instant: str) -> Commit:
         return self.commit(keyed.delete_rows(batch, self.spec, instant), instant, "delete")
@@ -237,8 +244,8 @@ class KeyedTable:
     def replace(self, batch: DataFrame, instant: str) -> Commit:
         """Full refresh: the table becomes exactly the batch and earlier commits are
         no longer readable. Their files stay until the table's owner removes them."""
-        keyed.require_not_null(batch, self.spec.key)
-        return self.commit(keyed.bulk_insert_rows(batch, instant), instant, "replace")
+        checked = keyed.fail_on_null(batch, self.spec.key)
+        return self.commit(keyed.bulk_insert_rows(checked, instant), instant, "replace")
 
     def restore(self, instant: str, at: str | None = None) -> Commit:
         """Undo every commit after ``instant``; the undo is itself a recorded commit,

@@ -65,7 +65,9 @@ def test_overwrite_and_delete_partitions(spark):
     assert rows(keyed.as_of(log3, SPEC, "001")) == rows(snap)
 
 
-def test_require_not_null(spark):
+def test_fail_on_null(spark):
     batch = spark.createDataFrame([(None, "d1", "a")], "id bigint, date string, v string")
-    with pytest.raises(keyed.NullKeyError):
-        keyed.require_not_null(batch, ["id"])
+    with pytest.raises(Exception, match="NULL id"):
+        keyed.fail_on_null(batch, ["id"]).collect()
+    ok = spark.createDataFrame([(1, None, "a")], "id bigint, date string, v string")
+    assert keyed.fail_on_null(ok, ["id"]).count() == 1

@@ -74,3 +74,10 @@ def test_committed_batches(spark, scratch):
     t = table(spark, scratch)
     t.upsert(batch(spark, [(1, "d", "a")]), "001", batch_id=7)
     assert t.committed_batches() == {7}
+
+
+def test_null_key_fails_write_and_leaves_nothing(spark, scratch):
+    t = table(spark, scratch)
+    with pytest.raises(Exception, match="NULL id"):
+        t.upsert(batch(spark, [(None, "d", "a"), (2, "d", "b")]), "001")
+    assert t.records() == [] and rows(t.snapshot()) == []
