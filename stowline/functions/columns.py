@@ -105,9 +105,8 @@ def prepare_batch(df: DataFrame, timestamp_columns: Sequence[str], bucket_from:
                   stamp_name: str = "w_create_ts") -> DataFrame:
     """Type a delivered batch: parse timestamps, add the bucket and the load stamp."""
     typed = cast_timestamps(df, timestamp_columns)
-    stamp = load_ts if isinstance(load_ts, Column) else None
-    out = typed.withColumn(bucket_name, day_bucket(bucket_from, bucket_pattern))
-    return load_stamp(out, stamp if stamp is not None else load_ts, stamp_name)
+    bucketed = typed.withColumn(bucket_name, day_bucket(bucket_from, bucket_pattern))
+    return load_stamp(bucketed, load_ts, stamp_name)
 
 
 def differs(stored: str | Column, incoming: str | Column) -> Column:

@@ -3,7 +3,8 @@ patch, type 2 dimensions and a resumable upsert.
 
 A backlog of deliveries is loaded in one Spark job that still makes one commit
 per delivery, instant = arrival time: each delivery is precombined on its own,
-written to its own commit folder and recorded in arrival order. Because a later
+its rows carry its own commit instant, and its commit is recorded in arrival
+order. Because a later
 commit supersedes earlier rows of an identity, the table then reads exactly as
 after loading the deliveries one at a time, and every intermediate state stays
 readable as of its instant. ``resume_customer_upsert`` instead loads one
@@ -50,9 +51,10 @@ def _split_raw(feed: DataFrame, reason: F.Column) -> tuple[DataFrame, DataFrame]
 def load_backlog(spark: SparkSession, folder: str, path: str, entity: str,
                  bucket_from: str, pattern: str) -> KeyedTable:
     """Upsert every delivery of ``entity`` in arrival order into the table at ``path``."""
-    feed_name, schema, spec = ((("customer_feed", shop.CUSTOMER_TABLE, CUSTOMER_UPSERT))
-                               if entity == "customers" else
-                               ("order_feed", shop.ORDER_TABLE, ORDER_UPSERT))
+    if entity == "customers":
+        feed_name, schema, spec = "customer_feed", shop.CUSTOMER_TABLE, CUSTOMER_UPSERT
+    else:
+        feed_name, schema, spec = "order_feed", shop.ORDER_TABLE, ORDER_UPSERT
     d = shop.deliveries(spark, folder, entity)
     good, bad = _split_raw(shop.read(spark, folder, feed_name), shop.reject_reason())
     _quarantine(bad, path)
@@ -126,8 +128,8 @@ def resume_upsert(spark: SparkSession, folder: str, path: str,
     """Load customer deliveries one commit each, skipping those already committed.
 
     A delivery is committed when its record exists; a run that stopped during a
-    write left no record, so the delivery is written again from the start and
-    its folder replaced. ``stop_after`` ends the run after that many new commits.
+    write left no record, so its rows stay invisible and the delivery is written
+    again from the start. ``stop_after`` ends the run after that many new commits.
     """
     table = KeyedTable(spark, path, CUSTOMER_UPSERT, shop.CUSTOMER_TABLE)
     done = table.committed_batches()

@@ -1,7 +1,4 @@
-import datetime as dt
-
 import pytest
-from pyspark.sql import functions as F
 
 from stowline.operators import keyed
 from stowline.operators.dedup import latest_per_key
