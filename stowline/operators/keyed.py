@@ -94,10 +94,13 @@ def snapshot(log: DataFrame, spec: KeySpec) -> DataFrame:
     the cut side at run time when it turns out small.
     """
     rows = spec.with_identity(log)
+    # A 17-digit instant orders like its number; as a long the grouped max is a
+    # hash aggregate instead of a sort-based one.
+    instant = F.col(COMMIT).cast("long")
     cuts = (rows.where(F.col(OP).isin(UPSERT, DELETE))
-                .groupBy(*spec.identity).agg(F.max(COMMIT).alias(_CUT)))
+                .groupBy(*spec.identity).agg(F.max(instant).alias(_CUT)))
     joined = _identity_join(rows, cuts, spec, "left")
-    keep = (F.col(OP) != DELETE) & (F.col(_CUT).isNull() | (F.col(COMMIT) >= F.col(_CUT)))
+    keep = (F.col(OP) != DELETE) & (F.col(_CUT).isNull() | (instant >= F.col(_CUT)))
     return joined.where(keep).select(*[c for c in log.columns if c != OP])
 
 

@@ -29,8 +29,8 @@ def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _validate(spark: SparkSession, folder: str, feed_name: str, job: str) -> DataFrame:
     loadable, quarantine = split_feed(shop.read(spark, folder, feed_name))
     path = work_folder(spark, job)
-    quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
-    loadable.write.mode("overwrite").parquet(f"{path}/loadable")
+    quarantine.write.parquet(f"{path}/quarantine")
+    loadable.write.parquet(f"{path}/loadable")
     return spark.read.parquet(f"{path}/quarantine")
 
 

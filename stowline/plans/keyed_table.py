@@ -139,7 +139,7 @@ class KeyedTable:
         at = now_instant()
         rows = [(c.instant, c.operation, c.batch_id, c.restored_to, at, write) for c in commits]
         rec = self.spark.createDataFrame(rows, _RECORD_SCHEMA).drop(WRITE)
-        rec.coalesce(1).write.mode("overwrite").json(f"{self.records_path}/{WRITE}={write}")
+        rec.coalesce(1).write.json(f"{self.records_path}/{WRITE}={write}")
 
     # -------------------------------------------------------------------- read
     def _empty(self) -> DataFrame:

@@ -14,6 +14,7 @@ delivery per commit in a loop, for feeds that arrive over time.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ ORDER_UPSERT = KeySpec("id", "date", shop.ORDER_ORDER)
 
 
 def _quarantine(rejected: DataFrame, path: str) -> None:
-    rejected.write.mode("overwrite").parquet(f"{path}/_quarantine")
+    """Keep rejected rows beside the table, in a folder of their own for this run."""
+    rejected.write.parquet(f"{path}/_quarantine/run={uuid.uuid4().hex}")
 
 
 def _split_raw(feed: DataFrame, reason: F.Column) -> tuple[DataFrame, DataFrame]:
@@ -132,6 +134,7 @@ def resume_upsert(spark: SparkSession, folder: str, path: str,
     again from the start. ``stop_after`` ends the run after that many new commits.
     """
     table = KeyedTable(spark, path, CUSTOMER_UPSERT, shop.CUSTOMER_TABLE)
+    run = uuid.uuid4().hex
     done = table.committed_batches()
     d = shop.deliveries(spark, folder, "customers")
     feed = shop.read(spark, folder, "customer_feed")
@@ -143,7 +146,7 @@ def resume_upsert(spark: SparkSession, folder: str, path: str,
             break
         raw = feed.where(F.col("batch_id") == batch_id)
         good, bad = _split_raw(raw, shop.reject_reason())
-        bad.write.mode("overwrite").parquet(f"{path}/_quarantine/batch_id={batch_id}")
+        bad.write.parquet(f"{path}/_quarantine/batch_id={batch_id}/run={run}")
         one = d.where(F.col("batch_id") == batch_id)
         batch = shop.bucket(shop.stamped(shop.typed(good), one), "created_date")
         table.upsert(batch.select(*shop.CUSTOMER_TABLE.fieldNames()), instant, batch_id)

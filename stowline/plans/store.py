@@ -187,7 +187,7 @@ def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     rejected and kept aside. Returns the snapshot afterwards."""
     table = store_table(spark, folder, "store_upsert")
     ok, rejected = keyed.split_on_null(_patch_batch(spark, folder), ["id", "updated_date"])
-    rejected.write.mode("overwrite").parquet(f"{table.path}/_rejected")
+    rejected.write.parquet(f"{table.path}/_rejected")
     table.upsert(ok.select(*shop.CUSTOMER_TABLE.fieldNames()), WRITE_INSTANT)
     return table.snapshot()
 

@@ -12,6 +12,7 @@ lost or applied twice, and none is visible half written.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,8 +79,8 @@ def keyed_upsert_step(table: KeyedTable, bucket_from: str, pattern: str, quarant
         reason = (F.when(F.col("id").isNull(), F.lit("null_id"))
                    .when(parse_timestamp("updated_date").isNull(), F.lit("bad_updated_date")))
         tagged = rows.withColumn("reason", reason)
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{quarantine}/batch_id={batch_id}")
+        tagged.where(F.col("reason").isNotNull()).write.parquet(
+            f"{quarantine}/batch_id={batch_id}/run={uuid.uuid4().hex}")
         good = tagged.where(F.col("reason").isNull()).drop("reason")
         typed = good.withColumns({c: parse_timestamp(c) for c in ("created_date", "updated_date")})
         out = typed.withColumns({"date": day_bucket(bucket_from, pattern),
@@ -95,11 +96,14 @@ def scd2_step(table: KeyedTable, order: Sequence[str], tracked: Sequence[str], q
 
     def apply(rows: DataFrame, batch_id: int, instant: str, load_ts) -> None:
         ok = F.col("id").isNotNull() & parse_timestamp("updated_date").isNotNull()
-        rows.where(~ok).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        rows.where(~ok).write.parquet(f"{quarantine}/batch_id={batch_id}/run={uuid.uuid4().hex}")
         typed = rows.where(ok).withColumns({c: parse_timestamp(c) for c in ("created_date", "updated_date")})
         cand = latest_per_key(typed.drop("batch_id").withColumn(LOAD_TS, F.lit(load_ts).cast("timestamp")),
                               ["id", LOAD_TS], order)
-        dim = table.snapshot().drop(COMMIT)
+        # Only the delivery's keys can change: restrict the log to them (whole
+        # identities, so the snapshot rule is unaffected) before reading state.
+        log = table.log().join(cand.select("id").distinct(), "id", "left_semi")
+        dim = keyed.snapshot(log, table.spec).drop(COMMIT)
         _, writes = replay(dim, cand, "id", tracked)
         log = keyed.tag(writes.drop(LOAD_TS), keyed.UPSERT, instant)
         table.commit(log, instant, "upsert", batch_id)
