@@ -27,3 +27,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
               .agg(F.max(ranked).alias(_WINNER))
               .select(*keys, f"{_WINNER}.*")
               .select(*df.columns))
+
+
+def distinct_count(df: DataFrame, groups: Sequence[str], column: str, name: str) -> DataFrame:
+    """Distinct non-NULL values of ``column`` per ``groups``, in two stages.
+
+    Distinct (groups, column) pairs are shuffled on all of those columns, so a
+    group holding a large share of the rows is spread over many tasks; the
+    per-group count is then combined in each task before the final shuffle.
+    """
+    pairs = df.select(*groups, column).where(F.col(column).isNotNull()).distinct()
+    return pairs.groupBy(*groups).agg(F.count(F.lit(1)).alias(name))

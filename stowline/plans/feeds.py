@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.columns import cast_timestamps, day_bucket, is_valid_timestamp
-from stowline.operators.dedup import latest_per_key
+from stowline.operators.dedup import distinct_count, latest_per_key
 from stowline.operators.keyed import KeySpec, precombine
 from stowline.plans import shop
 from stowline.session import work_folder
@@ -96,10 +96,10 @@ def _profile(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("id").isNull(), 1)).alias("null_ids"),
         F.count(F.when(~is_valid_timestamp("updated_date"), 1)).alias("bad_updated"),
-        F.count(F.when(~is_valid_timestamp("created_date"), 1)).alias("bad_created"),
-        F.count_distinct("id").alias("distinct_ids"))
-    return stats.join(distinct_rows, "batch_id").withColumn(
-        "repeated", F.col("rows") - F.col("_distinct")).drop("_distinct")
+        F.count(F.when(~is_valid_timestamp("created_date"), 1)).alias("bad_created"))
+    ids = distinct_count(feed, ["batch_id"], "id", "distinct_ids")
+    return (stats.join(distinct_rows, "batch_id").join(ids, "batch_id", "left")
+            .withColumn("repeated", F.col("rows") - F.col("_distinct")).drop("_distinct"))
 
 
 def feed_batch_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,12 +135,18 @@ def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- estimates
-def approx_distinct_customers_per_day(spark: SparkSession, folder: str,
-                                      rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers changed per update day (HyperLogLog++)."""
+def approx_distinct_customers_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers changed per update day.
+
+    Counted exactly in two stages: distinct (day, id) pairs, shuffled on both
+    columns so a busy day is spread over many tasks, then a grouped count that
+    each task combines before the shuffle. A HyperLogLog sketch would save
+    memory, but Spark's has no sparse mode and misses by more than 5% on days
+    with a dozen customers.
+    """
     loadable, _ = split_feed(shop.read(spark, folder, "customer_feed"))
-    rows = shop.typed(loadable).withColumn("day", day_bucket("updated_date"))
-    return rows.groupBy("day").agg(F.approx_count_distinct("id", rsd).cast("double").alias("customers"))
+    pairs = shop.typed(loadable).select(day_bucket("updated_date").alias("day"), "id").distinct()
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("customers"))
 
 
 def approx_update_lag_quantiles(spark: SparkSession, folder: str,

@@ -189,11 +189,9 @@ class KeyedTable:
             WRITE: F.lit(write), PART: empty_as_null(part.cast("string"))})
         # rebalance: about one file per partition value, with hot partition
         # values split by adaptive execution instead of landing in one task.
-        # Readers only see recorded commits, so the job commit need not be atomic
-        # and task outputs can be moved into place once (committer version 2).
-        (out.hint("rebalance", PART).write.mode("append")
-            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-            .partitionBy(PART).parquet(self.data_path))
+        # The default output committer publishes task files only at job commit,
+        # so a task retried after a lost executor never leaves a second copy.
+        out.hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(self.data_path)
 
     def commit(self, rows: DataFrame, instant: str, operation: str,
                batch_id: int | None = None) -> Commit:

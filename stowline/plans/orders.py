@@ -14,12 +14,15 @@ from stowline.plans.loads import load_orders_daily_history, load_orders_upsert
 def orders_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct current orders and table rows per customer, NULL customer as one group.
 
-    The counts are combined in each task before the shuffle, so the house account
-    holding a large share of the orders does not land whole in one task.
+    Rows are first counted per (customer, order), shuffled on both columns, then
+    per customer with counts combined in each task before the shuffle, so the
+    house account holding a large share of the orders never lands whole in one
+    task.
     """
     orders = load_orders_upsert(spark, folder)
-    return orders.groupBy("customer_id").agg(F.count_distinct("id").alias("orders"),
-                                             F.count(F.lit(1)).alias("rows"))
+    per_order = orders.groupBy("customer_id", "id").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_order.groupBy("customer_id").agg(F.count("id").alias("orders"),
+                                                F.sum("_rows").alias("rows"))
 
 
 def current_order_status_counts(spark: SparkSession, folder: str) -> DataFrame:

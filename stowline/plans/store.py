@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.columns import day_bucket, ts_literal
 from stowline.operators import keyed
+from stowline.operators.dedup import distinct_count
 from stowline.operators.keyed import COMMIT, DELETE, INSERT, OP, UPSERT
 from stowline.plans import shop
 from stowline.plans.keyed_table import KeyedTable, refuse_self_write
@@ -77,11 +78,13 @@ def commit_audit(spark: SparkSession, folder: str) -> DataFrame:
     def n(op: str) -> F.Column:
         return F.count(F.when(F.col(OP) == op, 1))
     written = log.groupBy(COMMIT).agg(n(INSERT).alias("inserted"), n(UPSERT).alias("upserted"),
-                                      n(DELETE).alias("deleted"), F.count_distinct("id").alias("ids"))
+                                      n(DELETE).alias("deleted"))
+    ids = distinct_count(log, [COMMIT], "id", "ids")
     visible = keyed.snapshot(log, SPEC).groupBy(COMMIT).agg(F.count(F.lit(1)).alias("visible"))
-    return (written.join(visible, COMMIT, "left")
+    return (written.join(visible, COMMIT, "left").join(ids, COMMIT, "left")
             .select(COMMIT, "inserted", "upserted", "deleted",
-                    F.coalesce("visible", F.lit(0)).cast("long").alias("visible"), "ids"))
+                    F.coalesce("visible", F.lit(0)).cast("long").alias("visible"),
+                    F.coalesce("ids", F.lit(0)).cast("long").alias("ids")))
 
 
 def rows_per_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +105,12 @@ def distinct_load_stamps(spark: SparkSession, folder: str, instant: str = PAST_I
 
 def rows_per_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows and distinct ids per day partition, to size partitions and spot skew."""
-    return (read_customer_snapshot(spark, folder).groupBy("date")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")))
+    snap = read_customer_snapshot(spark, folder)
+    rows = snap.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+    ids = distinct_count(snap, ["date"], "id", "ids")
+    # NULL date is a partition of its own: join on it NULL-safely.
+    joined = rows.join(ids, rows["date"].eqNullSafe(ids["date"]), "left")
+    return joined.select(rows["date"], "rows", F.coalesce("ids", F.lit(0)).cast("long").alias("ids"))
 
 
 def duplicate_identities(spark: SparkSession, folder: str) -> DataFrame:
