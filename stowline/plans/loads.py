@@ -254,3 +254,18 @@ def load_orders_scd2(spark: SparkSession, folder: str) -> DataFrame:
     cand = dimension_candidates(spark, folder, "orders")
     table = load_dimension(spark, path, dim, cand, shop.ORDER_TRACKED, shop.ORDER_DIM)
     return table.snapshot().drop(COMMIT)
+
+
+MIDYEAR_EXTRACT = "20230701003000000"
+
+
+def customer_dimension_as_of_delivery(spark: SparkSession, folder: str,
+                                      instant: str = MIDYEAR_EXTRACT) -> DataFrame:
+    """The customer dimension as it stood right after the delivery committed at
+    ``instant`` (by default the mid-year full extract), read as of that commit
+    from the dimension's commit log."""
+    path = work_folder(spark, "customers_scd2_as_of")
+    dim = shop.read(spark, folder, "customer_dim").select(*shop.CUSTOMER_DIM.fieldNames())
+    cand = dimension_candidates(spark, folder, "customers")
+    table = load_dimension(spark, path, dim, cand, shop.CUSTOMER_TRACKED, shop.CUSTOMER_DIM)
+    return table.snapshot(as_of=instant).drop(COMMIT)

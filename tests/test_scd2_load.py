@@ -25,7 +25,7 @@ def ranked(v):
     return (0,) if v is None else (1, v)
 
 
-def expected(folder):
+def expected(folder, until=None):
     con = duck(folder)
     cols = ["id", "name", "email", "gender", "created_date", "updated_date", "is_active",
             "effective_start_date", "effective_end_date", "date", "w_create_ts"]
@@ -35,6 +35,8 @@ def expected(folder):
     feed = con.sql("SELECT batch_id, id, name, email, gender, created_date, updated_date FROM customer_feed").fetchall()
     for batch_id, at in deliveries:
         t = norm(at)
+        if until is not None and t > until:
+            break
         best = {}
         for b, i, name, email, gender, created, updated in feed:
             row = dict(id=i, name=name, email=email, gender=gender, created_date=parse(created),
@@ -60,3 +62,10 @@ def test_customer_scd2_load_matches_loop(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     got = sorted((tuple(norm(v) for v in r) for r in loads.load_customers_scd2(spark, folder).collect()), key=repr)
     assert got == expected(folder)
+
+
+def test_dimension_as_of_a_delivery(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    got = loads.customer_dimension_as_of_delivery(spark, folder, "20230701003000000")
+    rows = sorted((tuple(norm(v) for v in r) for r in got.collect()), key=repr)
+    assert rows == expected(folder, until=dt.datetime(2023, 7, 1, 0, 30))
