@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.llm import exact, overlap, packing, simhash, token_files
+from stowline.llm import exact, licenses, overlap, packing, simhash, token_files, url_rules
 from stowline.llm.tokens import read_tokenizer
 from stowline.session import work_folder
 
@@ -58,3 +58,15 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = work_folder(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), path, word_tokenizer())
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in every document."""
+    return licenses.scan_licences(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path and the rule that allows or blocks it."""
+    rules = spark.createDataFrame(url_rules.RULES, "verdict string, host string, start string")
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
