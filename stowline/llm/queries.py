@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.llm import exact, licenses, overlap, packing, simhash, token_files, url_rules
+from stowline.llm import exact, licenses, overlap, packing, quality, sharding, simhash, token_files, toxicity, url_rules
 from stowline.llm.tokens import read_tokenizer
 from stowline.session import work_folder
 
@@ -70,3 +70,42 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(url_rules.RULES, "verdict string, host string, start string")
     pages = _table(spark, folder, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def _fold(parts: int) -> Column:
+    """The part of the documents that a row belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def _rated(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    rated = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return rated.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").withColumn("label", F.col("toxic"))
+    machine = toxicity.train(docs, labels.where(_fold(5) != 0))
+    return _rated(docs, _fold(5) == 0, toxicity.toxicity(machine))
+
+
+def quality_field(spark: SparkSession, folder: str, docs: DataFrame) -> quality.LineField:
+    """The quality model, learned from two thirds of the labelled documents."""
+    labels = _table(spark, folder, "labels").withColumn("label", F.col("quality"))
+    return quality.train(docs, labels.where(_fold(3) != 1))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality."""
+    docs = _table(spark, folder, "documents")
+    return _rated(docs, _fold(3) == 1, quality.quality(quality_field(spark, folder, docs)))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty shards of equal count, clustered by language, source, size and id."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.assign_shards(docs, 40, by=("lang", "source", "size", "doc_id"), ties=("doc_id", "text_crc32"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
