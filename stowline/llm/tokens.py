@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Texts encoded at once; bounds a task's memory when rows are short.
-BATCH_BYTES = 24_000_000
+BATCH_BYTES = 12_000_000
 #: Distinct words whose ids a worker remembers, at about 40 bytes each.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 800_000
 #: Letters before the first ASCII character that is no letter. The tokenizer always splits there.
 HEAD = r"^(?P<head>[A-Za-z]+)(?P<rest>(?:[\x21-\x40\x5B-\x60\x7B-\x7E](?s:.)*)?)$"
 
