@@ -24,6 +24,7 @@ STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # many small stores would each reserve megabytes
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -40,7 +41,8 @@ def normalised() -> Column:
 def _remember(spark: SparkSession, memory: str) -> DataFrame:
     """Feeds rows not yet seen to the stream; returns ``digest``, ``first`` and ``group_size`` of all digests so far."""
     own = spark.newSession()  # its settings concern this stream alone
-    for name, value in STATE.items():
+    partitions = "spark.sql.shuffle.partitions"
+    for name, value in (STATE | {partitions: spark.conf.get(partitions)}).items():
         own.conf.set(name, value)
     rows = f"{memory}/rows"
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "run", "position")
