@@ -13,11 +13,9 @@ from stowline.functions.columns import (
     empty_as_null,
     instant_of,
     is_valid_timestamp,
-    load_stamp,
     normalized_text,
     parse_timestamp,
     patch_value,
-    prepare_batch,
     same_values,
     timestamp_of,
     ts_literal,
@@ -26,7 +24,7 @@ from stowline.functions.columns import (
 __all__ = [
     "COMMIT_PATTERN", "DAY_PATTERN", "OPEN_END", "TIMESTAMP_PATTERN", "YEAR_PATTERN",
     "cast_timestamps", "commit_instant", "day_bucket", "differs", "empty_as_null",
-    "instant_of", "is_valid_timestamp", "load_stamp", "normalized_text",
-    "parse_timestamp", "patch_value", "prepare_batch", "same_values", "timestamp_of",
+    "instant_of", "is_valid_timestamp", "normalized_text",
+    "parse_timestamp", "patch_value", "same_values", "timestamp_of",
     "ts_literal",
 ]

@@ -84,29 +84,13 @@ def timestamp_of(instant: str) -> _dt.datetime:
 
 
 def ts_literal(value: _dt.datetime | str) -> Column:
-    """A timestamp constant; text is read as ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``."""
-    if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
-    return F.lit(value).cast("timestamp")
-
-
-def load_stamp(df: DataFrame, load_ts: _dt.datetime | str | Column | None = None,
-               name: str = "w_create_ts") -> DataFrame:
-    """Add the load stamp: one value for the whole load, read once if not given."""
-    if load_ts is None:
-        load_ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    value = load_ts if isinstance(load_ts, Column) else ts_literal(load_ts)
-    return df.withColumn(name, value)
-
-
-def prepare_batch(df: DataFrame, timestamp_columns: Sequence[str], bucket_from: str,
-                  load_ts: _dt.datetime | str | Column | None = None,
-                  bucket_pattern: str = DAY_PATTERN, bucket_name: str = "date",
-                  stamp_name: str = "w_create_ts") -> DataFrame:
-    """Type a delivered batch: parse timestamps, add the bucket and the load stamp."""
-    typed = cast_timestamps(df, timestamp_columns)
-    bucketed = typed.withColumn(bucket_name, day_bucket(bucket_from, bucket_pattern))
-    return load_stamp(bucketed, load_ts, stamp_name)
+    """A timestamp constant; text is read as ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``.
+
+    A datetime goes through its text too, so it means the session's time zone and
+    not that of the machine that builds the plan.
+    """
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp")
 
 
 def differs(stored: str | Column, incoming: str | Column) -> Column:

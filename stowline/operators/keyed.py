@@ -2,7 +2,7 @@
 
 A keyed table is a log: every write appends rows tagged with the commit instant
 (``_commit_time``, 17 digits, text order is time order) and an operation
-(``_op``: ``insert``, ``upsert`` or ``delete``). A row's identity is its record
+(``_op``: ``insert``, ``upsert``, ``delete`` or ``clear``). A row's identity is its record
 key plus its partition value, NULL partition values forming one value.
 
 The state of the table at an instant is a query over the log:
@@ -13,6 +13,9 @@ The state of the table at an instant is a query over the log:
 3. keep the non-``delete`` rows committed at or after ``cut`` (all of them
    when there is no cut).
 
+A ``clear`` row names a partition value and no key: it does to every row of the
+partition what a delete does to one identity.
+
 So an upsert or a delete supersedes every earlier row of its identity, a bulk
 insert keeps duplicates, and a write costs only the size of its own batch.
 Every function here is a pure ``DataFrame -> DataFrame`` step; the stored form
@@ -32,7 +35,7 @@ from stowline.operators.dedup import latest_per_key
 
 COMMIT = "_commit_time"
 OP = "_op"
-INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
+INSERT, UPSERT, DELETE, CLEAR = "insert", "upsert", "delete", "clear"
 _PV = "_pv"
 _CUT = "_cut"
 
@@ -85,15 +88,27 @@ def _identity_join(left: DataFrame, right: DataFrame, spec: KeySpec, how: str) -
     return joined.drop(*[f"_r{c}" for c in spec.identity])
 
 
-def snapshot(log: DataFrame, spec: KeySpec) -> DataFrame:
+def _uncleared(rows: DataFrame) -> DataFrame:
+    """Rows (with their partition value) not committed before a later clearing of their partition."""
+    cleared = (rows.where(F.col(OP) == CLEAR).groupBy(F.col(_PV).alias("_cleared"))
+               .agg(F.max(F.col(COMMIT)).alias("_since")))
+    joined = rows.where(F.col(OP) != CLEAR).join(cleared, F.col(_PV).eqNullSafe(F.col("_cleared")), "left")
+    return joined.where(F.col("_since").isNull() | (F.col(COMMIT) >= F.col("_since"))).drop("_cleared", "_since")
+
+
+def snapshot(log: DataFrame, spec: KeySpec, cleared: bool = False) -> DataFrame:
     """The current state of a log: every visible row, all columns but ``_op``.
 
+    ``cleared`` says that the log may hold ``clear`` rows.
+
     The cut per identity is a grouped ``max`` (combined in each task before the
     shuffle) joined back to the log rows. An identity holding many rows makes one
     join key hot; adaptive execution splits that skewed partition, and broadcasts
     the cut side at run time when it turns out small.
     """
     rows = spec.with_identity(log)
+    if cleared:
+        rows = _uncleared(rows)
     # A 17-digit instant orders like its number; as a long the grouped max is a
     # hash aggregate instead of a sort-based one.
     instant = F.col(COMMIT).cast("long")
@@ -104,9 +119,9 @@ def snapshot(log: DataFrame, spec: KeySpec) -> DataFrame:
     return joined.where(keep).select(*[c for c in log.columns if c != OP])
 
 
-def as_of(log: DataFrame, spec: KeySpec, instant: str) -> DataFrame:
+def as_of(log: DataFrame, spec: KeySpec, instant: str, cleared: bool = False) -> DataFrame:
     """The state right after the last commit at or before ``instant``."""
-    return snapshot(log.where(F.col(COMMIT) <= F.lit(instant)), spec)
+    return snapshot(log.where(F.col(COMMIT) <= F.lit(instant)), spec, cleared)
 
 
 def visible_commits(snap: DataFrame) -> DataFrame:
@@ -177,35 +192,27 @@ def delete_rows(batch: DataFrame, spec: KeySpec, commit: str) -> DataFrame:
     return _markers(batch, spec, commit)
 
 
-def overwrite_partitions_rows(stored: DataFrame, batch: DataFrame, spec: KeySpec,
-                              commit: str) -> DataFrame:
-    """Replace the partitions the batch touches: markers for the stored identities
-    of those partitions, plus every batch row as an insert of the same commit."""
-    touched = spec.with_identity(batch).select(_PV).distinct()
-    hit = spec.with_identity(stored).join(
-        touched.withColumnRenamed(_PV, "_t"), F.col(_PV).eqNullSafe(F.col("_t")), "left_semi")
-    return _markers(hit, spec, commit).unionByName(
-        bulk_insert_rows(batch, commit), allowMissingColumns=True)
+def clear_rows(partitions: DataFrame, spec: KeySpec, commit: str) -> DataFrame:
+    """One marker for each partition value that the frame's rows have."""
+    values = spec.with_identity(partitions).select(F.col(_PV).alias(spec.partition or "_all")).distinct()
+    return tag(values, CLEAR, commit)
 
 
-def overwrite_table_rows(stored: DataFrame, batch: DataFrame, spec: KeySpec,
-                         commit: str) -> DataFrame:
-    """Replace every current row while keeping history: markers for all stored
-    identities plus the batch as inserts of the same commit."""
-    return _markers(stored, spec, commit).unionByName(
-        bulk_insert_rows(batch, commit), allowMissingColumns=True)
+def overwrite_rows(cleared: DataFrame, batch: DataFrame, spec: KeySpec, commit: str) -> DataFrame:
+    """Replace the partitions that ``cleared`` has rows of by the batch: a marker for
+    each, plus every batch row as an insert of the same commit. With the batch itself
+    as ``cleared`` only the partitions it touches are replaced, with the stored rows
+    the whole table is."""
+    return clear_rows(cleared, spec, commit).unionByName(bulk_insert_rows(batch, commit), allowMissingColumns=True)
 
 
-def delete_partitions_rows(stored: DataFrame, partitions: DataFrame, spec: KeySpec,
-                           commit: str) -> DataFrame:
-    """Markers for every stored identity whose partition value is listed.
+def delete_partitions_rows(partitions: DataFrame, spec: KeySpec, commit: str) -> DataFrame:
+    """Markers for the listed partition values.
 
     ``partitions`` has one column of partition values; NULL values are ignored.
     """
-    values = partitions.select(F.col(partitions.columns[0]).alias("_t")).where(
-        F.col("_t").isNotNull()).distinct()
-    hit = stored.join(values, F.col(spec.partition) == F.col("_t"), "left_semi")
-    return _markers(hit, spec, commit)
+    values = partitions.select(F.col(partitions.columns[0]).alias(spec.partition))
+    return clear_rows(values.where(F.col(spec.partition).isNotNull()), spec, commit)
 
 
 def append_log(log: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -36,14 +36,6 @@ STAMP = "w_create_ts"
 LOAD_TS = "_load_ts"
 
 
-def open_versions(batch: DataFrame, load_ts: Column, bucket_from: str = "updated_date") -> DataFrame:
-    """Mark batch rows as versions active from the load time to the open end."""
-    return batch.withColumns({
-        ACTIVE: F.lit(True), START: load_ts, END: ts_literal(OPEN_END),
-        "date": day_bucket(bucket_from), STAMP: load_ts,
-    })
-
-
 def _same(tracked: Sequence[str], left: str, right: str) -> Column:
     return same_values([F.col(f"{left}.{c}") for c in tracked],
                        [F.col(f"{right}.{c}") for c in tracked])
@@ -118,6 +110,35 @@ def replay(dim: DataFrame, candidates: DataFrame, key: str, tracked: Sequence[st
     return dimension.select(*cols), writes.select(*cols, LOAD_TS)
 
 
+def apply_load(active: DataFrame, candidates: DataFrame, key: str, tracked: Sequence[str], load_ts: Column,
+               restamp: bool = False, bucket_from: str = "updated_date") -> DataFrame:
+    """The rows that one load writes to a dimension, with their operation (``_op``).
+
+    ``candidates`` holds one row per key, ``active`` the active versions. A version that
+    differs is closed and a new one opens; an equal one stays as it is. With
+    ``restamp`` a new version always opens and takes the place of an equal one. Both
+    inputs are read once.
+    """
+    cols = active.columns
+    pairs = candidates.alias("c").join(active.alias("a"), F.col(f"a.{key}") == F.col(f"c.{key}"), "left")
+    held = F.col(f"a.{key}").isNotNull()
+    rows = pairs.select(F.struct("c.*").alias("c"), F.struct("a.*").alias("a"), held.alias("held"),
+                        (~held | ~_same(tracked, "a", "c")).alias("changed"))
+    of_key = Window.partitionBy(f"c.{key}")  # a key has few active versions
+    rows = rows.withColumns({"opens": F.max("changed").over(of_key) | F.lit(restamp),
+                             "n": F.row_number().over(of_key.orderBy(f"a.{START}"))})
+
+    def written(op: str, side: str, new: dict[str, Column]) -> Column:
+        return F.struct(*[(new[c] if c in new else F.col(f"{side}.{c}")).alias(c) for c in cols], F.lit(op).alias("_op"))
+
+    opened = written("upsert", "c", {ACTIVE: F.lit(True), START: load_ts, END: ts_literal(OPEN_END),
+                                     "date": day_bucket(f"c.{bucket_from}"), STAMP: load_ts})
+    closed = written("upsert", "a", {ACTIVE: F.lit(False), END: load_ts, STAMP: load_ts})
+    events = F.array(F.when(F.col("opens") & (F.col("n") == 1), opened), F.when(F.col("held") & F.col("changed"), closed),
+                     F.when(~F.col("changed") & F.lit(restamp), written("delete", "a", {})))
+    return rows.select(F.inline(F.filter(events, lambda e: e.isNotNull())))
+
+
 def changed_rows(stored: DataFrame, extract: DataFrame, columns: Sequence[str],
                  carry: Sequence[str] = ()) -> DataFrame:
     """Stored tuples of ``columns`` beyond their copies in the extract (multiset

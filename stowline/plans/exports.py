@@ -41,6 +41,8 @@ def save_mode_outcomes(spark: SparkSession, first: DataFrame, second: DataFrame,
         try:
             FileSink(file_format, path, mode).write(second)
         except AnalysisException as exc:
+            if mode != "errorifexists":
+                raise
             failures[mode] = str(exc).splitlines()[0]
             log.warning("second write with mode %s failed: %s", mode, failures[mode])
         back = FileSource(file_format, path, schema=first.schema).read(spark)
@@ -76,11 +78,13 @@ def export_snapshot_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_snapshot_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    """The current customer snapshot as Parquet, one folder per day, read back
-    with the day declared as text so values like '20220111' stay text."""
+    """The current customer snapshot as Parquet, one folder per day.
+
+    The folders are named after a copy of the day. The files keep the day itself, so
+    empty text and values like '20220111' come back as they were."""
     snap = read_customer_snapshot(spark, folder)
     path = f"{work_folder(spark, 'snapshot_by_day')}/parquet"
-    FileSink("parquet", path, "overwrite", partition_by=["date"]).write(snap)
+    FileSink("parquet", path, "overwrite", partition_by=["day"]).write(snap.withColumn("day", F.col("date")))
     back = FileSource("parquet", path, schema=snap.schema).read(spark)
     return back.select(*snap.columns)
 

@@ -136,17 +136,14 @@ def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- estimates
 def approx_distinct_customers_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct customers changed per update day.
+    """Distinct customers changed per update day, estimated with a sketch of fixed size.
 
-    Counted exactly in two stages: distinct (day, id) pairs, shuffled on both
-    columns so a busy day is spread over many tasks, then a grouped count that
-    each task combines before the shuffle. A HyperLogLog sketch would save
-    memory, but Spark's has no sparse mode and misses by more than 5% on days
-    with a dozen customers.
+    Each task sends one sketch a day, so neither a busy day nor a busy customer
+    costs more; the estimate is exact for few customers and within 2% beyond.
     """
     loadable, _ = split_feed(shop.read(spark, folder, "customer_feed"))
-    pairs = shop.typed(loadable).select(day_bucket("updated_date").alias("day"), "id").distinct()
-    return pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("customers"))
+    changed = shop.typed(loadable).select(day_bucket("updated_date").alias("day"), "id")
+    return changed.groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(14))).cast("double").alias("customers"))
 
 
 def approx_update_lag_quantiles(spark: SparkSession, folder: str,

@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,14 +73,27 @@ def now_instant() -> str:
     return instant_of(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
 
 
+CLEARING = ("insert_overwrite", "insert_overwrite_table", "delete_partition")
+
+
 class KeyedTable:
-    """A keyed table at ``path`` with user columns ``schema`` and keys ``spec``."""
+    """A keyed table at ``path`` with user columns ``schema`` and keys ``spec``.
 
-    def __init__(self, spark: SparkSession, path: str, spec: KeySpec, schema: T.StructType):
+    ``base`` is a commit log that already exists elsewhere, such as the files of a
+    table written by another loader. It is read where it lies, as the table's
+    earliest commits; writes only ever add files under ``path``. Without ``folders``
+    the files are not split by partition value, which suits tables whose small commits
+    touch many values and whose readers want them all.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: KeySpec, schema: T.StructType,
+                 base: DataFrame | None = None, folders: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
         self.schema = T.StructType([f for f in schema.fields if f.name not in (COMMIT, OP)])
+        self.base = base
+        self.folders = folders
 
     # ------------------------------------------------------------------ layout
     @property
@@ -102,41 +115,45 @@ class KeyedTable:
 
     # ----------------------------------------------------------------- records
     def records(self) -> list[Commit]:
-        """The latest record of every instant, in time order (one entry per commit)."""
+        """Every record in the order it was written, repeated writes of a commit included."""
         try:
             rows = self.spark.read.schema(_RECORD_SCHEMA).json(self.records_path).collect()
         except AnalysisException as exc:
             if _missing_path(exc):
                 return []
             raise
-        latest: dict[str, Commit] = {}
-        for r in rows:
-            rec = Commit(r[COMMIT], r["operation"], r[WRITE], r["batch_id"], r["restored_to"],
-                         r["recorded_at"] or "")
-            if rec.instant not in latest or rec.recorded_at >= latest[rec.instant].recorded_at:
-                latest[rec.instant] = rec
-        return [latest[k] for k in sorted(latest)]
+        found = [Commit(r[COMMIT], r["operation"], r[WRITE], r["batch_id"], r["restored_to"], r["recorded_at"] or "")
+                 for r in rows]
+        return sorted(found, key=lambda c: (c.recorded_at, c.instant))
 
-    def live_commits(self, as_of: str | None = None) -> list[Commit]:
-        """Data commits readers see, after replaces and restores, up to ``as_of``."""
-        live: list[Commit] = []
+    def _state(self) -> tuple[list[Commit], str | None]:
+        """The commits readers see, in time order, and the instant up to which the base log counts.
+
+        Replaces and restores undo what was written before them, whatever its
+        instant, and nothing that was written later.
+        """
+        live: dict[str, Commit] = {}
+        base_until = "9" * 17 if self.base is not None else None
         for rec in self.records():
-            if as_of is not None and rec.instant > as_of:
-                break
             if rec.operation == "restore":
-                live = [c for c in live if c.instant <= rec.restored_to]
+                live = {k: c for k, c in live.items() if k <= rec.restored_to}
+                base_until = base_until and min(base_until, rec.restored_to)
             elif rec.operation == "replace":
-                live = [rec]
+                live, base_until = {rec.instant: rec}, None
             else:
-                live.append(rec)
-        return live
+                live[rec.instant] = rec
+        return [live[k] for k in sorted(live)], base_until
+
+    def live_commits(self, as_of: str | None = None) -> list[Commit]:
+        """Commits written to this table that readers see, up to ``as_of``."""
+        return [c for c in self._state()[0] if as_of is None or c.instant <= as_of]
 
     def committed_batches(self) -> set[int]:
         """Batch ids of deliveries already committed and still live."""
         return {c.batch_id for c in self.live_commits() if c.batch_id is not None}
 
     def _record(self, commits: Sequence[Commit], write: str) -> None:
-        at = now_instant()
+        at = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         rows = [(c.instant, c.operation, c.batch_id, c.restored_to, at, write) for c in commits]
         rec = self.spark.createDataFrame(rows, _RECORD_SCHEMA).drop(WRITE)
         rec.coalesce(1).write.json(f"{self.records_path}/{WRITE}={write}")
@@ -148,34 +165,42 @@ class KeyedTable:
     def log(self, as_of: str | None = None, partitions: Sequence[str | None] | None = None,
             partition_range: tuple[str, str] | None = None) -> DataFrame:
         """The committed log rows, optionally pruned to some partition folders."""
-        live = [f"{c.instant}/{c.write}" for c in self.live_commits(as_of)]
-        if not live:
-            return self._empty()
-        try:
+        live, base_until = self._state()
+        live = [c for c in live if as_of is None or c.instant <= as_of]
+        parts = []
+        if live:
+            # A missing data folder is an error here: its commits are on record.
             df = self.spark.read.schema(self._file_schema()).parquet(self.data_path)
-        except AnalysisException as exc:
-            if _missing_path(exc):
-                return self._empty()
-            raise
-        df = df.where(F.concat_ws("/", COMMIT, WRITE).isin(live))
-        if as_of is not None:
-            df = df.where(F.col(COMMIT) <= F.lit(as_of))
+            # The plain range reaches the scan; the exact pairs follow.
+            df = df.where(F.col(COMMIT).between(live[0].instant, live[-1].instant))
+            df = df.where(F.concat_ws("/", COMMIT, WRITE).isin([f"{c.instant}/{c.write}" for c in live]))
+            parts.append(self._pruned(df, F.col(PART) if self.folders else self.spec.partition_value(), partitions, partition_range))
+        if base_until is not None:
+            df = self.base.where(F.col(COMMIT) <= min(base_until, as_of or base_until))
+            parts.append(self._pruned(df, self.spec.partition_value(), partitions, partition_range))
+        out = [p.select(*self.log_columns()) for p in parts]
+        return self._empty() if not out else out[0] if len(out) == 1 else out[0].unionByName(out[1])
+
+    @staticmethod
+    def _pruned(df: DataFrame, value: Column, partitions: Sequence[str | None] | None,
+                partition_range: tuple[str, str] | None) -> DataFrame:
         if partition_range is not None:
-            df = df.where(F.col(PART).between(*partition_range))
+            df = df.where(value.between(*partition_range))
         if partitions is not None:
             vals = [p for p in partitions if p is not None]
-            cond = F.col(PART).isin(vals) if vals else F.lit(False)
+            cond = value.isin(vals) if vals else F.lit(False)
             if any(p is None for p in partitions):
-                cond = cond | F.col(PART).isNull()
+                cond = cond | value.isNull()
             df = df.where(cond)
-        return df.select(*self.log_columns())
+        return df
 
     def snapshot(self, as_of: str | None = None, **prune) -> DataFrame:
         """The table's current rows (or as of an instant), all columns but ``_op``."""
-        return keyed.snapshot(self.log(as_of, **prune), self.spec)
+        cleared = any(c.operation in CLEARING for c in self.live_commits(as_of))
+        return keyed.snapshot(self.log(as_of, **prune), self.spec, cleared)
 
     def timeline(self) -> list[str]:
-        """Instants of the live data commits, in time order."""
+        """Instants of the live data commits written to this table, in time order."""
         return [c.instant for c in self.live_commits()]
 
     # ------------------------------------------------------------------- write
@@ -184,7 +209,7 @@ class KeyedTable:
         types = {f.name: f.dataType for f in self._file_schema().fields}
         cols = [F.col(c) if c in present else F.lit(None).cast(types[c]).alias(c)
                 for c in self.log_columns()]
-        part = F.col(self.spec.partition) if self.spec.partition else F.lit(None)
+        part = F.col(self.spec.partition) if self.spec.partition and self.folders else F.lit(None)
         out = rows.select(*cols).withColumns({
             WRITE: F.lit(write), PART: empty_as_null(part.cast("string"))})
         # rebalance: about one file per partition value, with hot partition
@@ -228,16 +253,13 @@ class KeyedTable:
         return self.commit(keyed.delete_rows(batch, self.spec, instant), instant, "delete")
 
     def overwrite_partitions(self, batch: DataFrame, instant: str) -> Commit:
-        rows = keyed.overwrite_partitions_rows(self.snapshot(), batch, self.spec, instant)
-        return self.commit(rows, instant, "insert_overwrite")
+        return self.commit(keyed.overwrite_rows(batch, batch, self.spec, instant), instant, "insert_overwrite")
 
     def overwrite_table(self, batch: DataFrame, instant: str) -> Commit:
-        rows = keyed.overwrite_table_rows(self.snapshot(), batch, self.spec, instant)
-        return self.commit(rows, instant, "insert_overwrite_table")
+        return self.commit(keyed.overwrite_rows(self.log(), batch, self.spec, instant), instant, "insert_overwrite_table")
 
     def delete_partitions(self, partitions: DataFrame, instant: str) -> Commit:
-        rows = keyed.delete_partitions_rows(self.snapshot(), partitions, self.spec, instant)
-        return self.commit(rows, instant, "delete_partition")
+        return self.commit(keyed.delete_partitions_rows(partitions, self.spec, instant), instant, "delete_partition")
 
     def replace(self, batch: DataFrame, instant: str) -> Commit:
         """Full refresh: the table becomes exactly the batch and earlier commits are
@@ -246,21 +268,13 @@ class KeyedTable:
         return self.commit(keyed.bulk_insert_rows(checked, instant), instant, "replace")
 
     def restore(self, instant: str, at: str | None = None) -> Commit:
-        """Undo every commit after ``instant``; the undo is itself a recorded commit,
-        at ``at`` (now by default), after every earlier commit."""
-        latest = max((c.instant for c in self.records()), default=instant)
-        at = max(at or now_instant(), f"{int(latest) + 1:017d}")
+        """Undo every commit after ``instant``. The undo is recorded at ``at`` (now by
+        default); what is written after it counts again, whatever its instant."""
         write = uuid.uuid4().hex
-        rec = Commit(at, "restore", write, None, instant)
+        rec = Commit(at or now_instant(), "restore", write, None, instant)
         self._record([rec], write)
         return rec
 
-    def import_log(self, log: DataFrame) -> list[Commit]:
-        """Take over the commits of an existing log (rows with ``_commit_time`` and
-        ``_op``), such as the files of a table written by another loader."""
-        instants = [r[COMMIT] for r in log.select(COMMIT).distinct().orderBy(COMMIT).collect()]
-        return self.commit_many(log, [(c, None) for c in instants], "import")
-
     def compact_into(self, target: KeyedTable, instant: str) -> Commit:
         """Write this table's snapshot as a single bulk-insert commit of ``target``."""
         if target.path == self.path:
@@ -268,13 +282,41 @@ class KeyedTable:
         return target.commit(keyed.bulk_insert_rows(self.snapshot(), instant), instant, "bulk_insert")
 
 
-def refuse_self_write(df: DataFrame, target: str) -> None:
-    """Refuse to write into ``target`` when ``df`` reads any file below it."""
+def refuse_self_write(source: str, target: str) -> None:
+    """Refuse to write a table at ``target`` from data at ``source`` if one lies in the other."""
     def bare(p: str) -> str:
-        p = p.split("://", 1)[-1]
-        return p[5:] if p.startswith("file:") else p
-    base = bare(target.rstrip("/"))
-    for f in df.inputFiles():
-        name = bare(f)
-        if name == base or name.startswith(base + "/"):
-            raise SelfOverwriteError(f"{target} is read by the data written into it")
+        return p.split("://", 1)[-1].removeprefix("file:").rstrip("/") + "/"
+    if bare(source).startswith(bare(target)) or bare(target).startswith(bare(source)):
+        raise SelfOverwriteError(f"{target} is read by the data written into it")
+
+
+@dataclass(frozen=True)
+class KeyedSource:
+    """A keyed table's rows, now or as of an instant, as the source of an ingestion job."""
+
+    table: KeyedTable
+    as_of: str | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.table.snapshot(self.as_of)
+
+
+@dataclass(frozen=True)
+class KeyedSink:
+    """Writes a job's rows to a keyed table as one commit.
+
+    ``operation`` is a write of ``KeyedTable`` that takes a batch and an instant:
+    ``upsert``, ``bulk_insert``, ``delete``, ``replace``, ``overwrite_partitions`` or
+    ``overwrite_table``.
+    """
+
+    table: KeyedTable
+    instant: str
+    operation: str = "upsert"
+
+    def __post_init__(self) -> None:
+        if self.operation not in ("upsert", "bulk_insert", "delete", "replace", "overwrite_partitions", "overwrite_table"):
+            raise ValueError(f"unknown operation {self.operation!r}")
+
+    def write(self, df: DataFrame) -> None:
+        getattr(self.table, self.operation)(df, self.instant)

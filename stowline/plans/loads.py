@@ -7,8 +7,9 @@ its rows carry its own commit instant, and its commit is recorded in arrival
 order. Because a later
 commit supersedes earlier rows of an identity, the table then reads exactly as
 after loading the deliveries one at a time, and every intermediate state stays
-readable as of its instant. ``resume_customer_upsert`` instead loads one
-delivery per commit in a loop, for feeds that arrive over time.
+readable as of its instant. ``resume_customer_upsert`` and the type 2 loads instead
+write one delivery at a time: the former for feeds that arrive over time, the latter
+because a delivery is compared with what the ones before it left.
 """
 
 from __future__ import annotations
@@ -22,18 +23,21 @@ from pyspark.sql import functions as F
 from stowline.functions.columns import (
     DAY_PATTERN,
     YEAR_PATTERN,
-    commit_instant,
     day_bucket,
     instant_of,
+    normalized_text,
     patch_value,
+    ts_literal,
 )
 from stowline.operators import keyed
 from stowline.operators.dedup import latest_per_key
-from stowline.operators.keyed import COMMIT, INSERT, OP, UPSERT, KeySpec
-from stowline.operators.scd2 import LOAD_TS, replay
+from stowline.operators.keyed import COMMIT, OP, UPSERT, KeySpec
 from stowline.plans import shop
-from stowline.plans.keyed_table import KeyedTable
+from stowline.plans.ingestion import IngestionJob
+from stowline.plans.keyed_table import KeyedSink, KeyedSource, KeyedTable
 from stowline.session import work_folder
+from stowline.sources.files import FileSource
+from stowline.streaming.deliveries import DIMENSION_SPEC, DeliveryApplier, dimension_log, scd2_step
 
 CUSTOMER_UPSERT = KeySpec("id", "date", shop.CUSTOMER_ORDER)
 ORDER_UPSERT = KeySpec("id", "date", shop.ORDER_ORDER)
@@ -179,7 +183,7 @@ def patch_rows(newest: DataFrame, patches: DataFrame, load_ts: _dt.datetime) ->
     joined = newest.join(p, "id", "left")
     out = joined.select("id", *[patch_value(c, f"_p_{c}").alias(c) for c in cols])
     return out.withColumns({"date": day_bucket("updated_date"),
-                            shop.STAMP: F.lit(load_ts).cast("timestamp")})
+                            shop.STAMP: ts_literal(load_ts)})
 
 
 def load_patch(table: KeyedTable, patches: DataFrame, load_ts: _dt.datetime) -> None:
@@ -192,10 +196,10 @@ def load_patch(table: KeyedTable, patches: DataFrame, load_ts: _dt.datetime) ->
 
 
 def store_table(spark: SparkSession, folder: str, job: str) -> KeyedTable:
-    """A working copy of the stored customer table, with all its commits."""
-    table = KeyedTable(spark, work_folder(spark, job), shop.STORE_SPEC, shop.CUSTOMER_TABLE)
-    table.import_log(shop.read(spark, folder, "customer_store"))
-    return table
+    """The stored customer table with all its commits, read where it lies; new commits
+    go to a folder of their own."""
+    return KeyedTable(spark, work_folder(spark, job), shop.STORE_SPEC, shop.CUSTOMER_TABLE,
+                      base=shop.read(spark, folder, "customer_store"))
 
 
 PATCH_TIME = _dt.datetime(2023, 1, 1)
@@ -209,51 +213,73 @@ def load_customers_patch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------- scd2
-def dimension_candidates(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    """One row per key and delivery: the delivery's latest version of the key."""
-    feed_name, order = (("customer_feed", shop.CUSTOMER_ORDER) if entity == "customers"
-                        else ("order_feed", shop.ORDER_ORDER))
+def load_dimension(spark: SparkSession, folder: str, path: str, entity: str,
+                   restamp: bool = False) -> KeyedTable:
+    """Apply every delivery of ``entity`` to its type 2 dimension, one commit each in
+    arrival order. Customers start from the stored dimension, which is read where it
+    lies; rejected rows go to quarantine beside the table."""
     d = shop.deliveries(spark, folder, entity)
-    good, _ = _split_raw(shop.read(spark, folder, feed_name), shop.reject_reason())
-    rows = shop.typed(good).join(d.select("batch_id", F.col("delivered_at").alias(LOAD_TS)), "batch_id")
-    return latest_per_key(rows.drop("batch_id"), ["id", LOAD_TS], order)
-
-
-def load_dimension(spark: SparkSession, path: str, dim: DataFrame, candidates: DataFrame,
-                   tracked, schema) -> KeyedTable:
-    """Replay every delivery into a type 2 table: the starting dimension is its
-    first commit, then each delivery commits the versions it opens and closes."""
-    spec = KeySpec(("id", "effective_start_date"), "date", ())
-    table = KeyedTable(spark, path, spec, schema)
-    start = dim.agg(F.max(shop.STAMP)).first()[0]
-    if start is not None:
-        base = instant_of(start)
-        table.commit(keyed.tag(dim, INSERT, base), base, "import")
-    _, writes = replay(dim, candidates, "id", tracked)
-    log = (writes.withColumn(COMMIT, commit_instant(LOAD_TS)).drop(LOAD_TS)
-                 .withColumn(OP, F.lit(UPSERT)))
-    order = [(r[0], None) for r in candidates.select(commit_instant(LOAD_TS)).distinct()
-             .orderBy(1).collect()]
-    table.commit_many(log, order, "upsert")
+    if entity == "customers":
+        feed, schema, order, tracked = "customer_feed", shop.CUSTOMER_DIM, shop.CUSTOMER_ORDER, shop.CUSTOMER_TRACKED
+    else:
+        feed, schema, order, tracked = "order_feed", shop.ORDER_DIM, shop.ORDER_ORDER, shop.ORDER_TRACKED
+    base = None
+    if entity == "customers":
+        base = dimension_log(shop.read(spark, folder, "customer_dim").select(*schema.fieldNames()), d)
+    table = KeyedTable(spark, path, DIMENSION_SPEC, schema, base, folders=False)
+    step = scd2_step(table, order, tracked, f"{path}/_quarantine", restamp)
+    DeliveryApplier(table, shop.read(spark, folder, feed), step)(d)
     return table
 
 
 def load_customers_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after every customer delivery, in arrival order."""
-    path = work_folder(spark, "customers_scd2")
-    dim = shop.read(spark, folder, "customer_dim").select(*shop.CUSTOMER_DIM.fieldNames())
-    cand = dimension_candidates(spark, folder, "customers")
-    table = load_dimension(spark, path, dim, cand, shop.CUSTOMER_TRACKED, shop.CUSTOMER_DIM)
-    return table.snapshot().drop(COMMIT)
+    return load_dimension(spark, folder, work_folder(spark, "customers_scd2"), "customers").snapshot().drop(COMMIT)
+
+
+def load_customers_scd2_restamped(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension in which each active version starts at its latest delivery,
+    changed or not, so that its start tells when the customer was last delivered."""
+    path = work_folder(spark, "customers_scd2_restamped")
+    return load_dimension(spark, folder, path, "customers", restamp=True).snapshot().drop(COMMIT)
 
 
 def load_orders_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """A type 2 order dimension built from every order delivery, in arrival order."""
-    path = work_folder(spark, "orders_scd2")
-    dim = spark.createDataFrame([], shop.ORDER_DIM)
-    cand = dimension_candidates(spark, folder, "orders")
-    table = load_dimension(spark, path, dim, cand, shop.ORDER_TRACKED, shop.ORDER_DIM)
-    return table.snapshot().drop(COMMIT)
+    return load_dimension(spark, folder, work_folder(spark, "orders_scd2"), "orders").snapshot().drop(COMMIT)
+
+
+def order_dimension_current_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders by status in the type 2 dimension beside those of the upserted
+    table, to see where the two ways of keeping orders differ."""
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(normalized_text("status").alias("status")).agg(F.count("*").alias(name))
+
+    held = counted(load_orders_scd2(spark, folder).where("is_active"), "dimension_rows")
+    table = counted(load_orders_upsert(spark, folder), "table_rows").withColumnRenamed("status", "_status")
+    both = held.join(table, F.col("status").eqNullSafe(F.col("_status")), "full")
+    return both.select(F.coalesce("status", "_status").alias("status"), F.coalesce("dimension_rows", F.lit(0)).alias("dimension_rows"),
+                       F.coalesce("table_rows", F.lit(0)).alias("table_rows"))
+
+
+def ingest_customer_file_to_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored customer table by the latest full extract, as an ingestion job
+    whose sink is the keyed table, and read it back as a job's source."""
+    path = work_folder(spark, "customers_ingested")
+    full = shop.latest_full_extract(spark, folder)
+    instant = full.select(COMMIT).first()
+    table = store_table(spark, folder, "customers_ingested")
+
+    def prepare(feed: DataFrame) -> DataFrame:
+        good, bad = _split_raw(feed.join(full, "batch_id"), shop.reject_reason())
+        _quarantine(bad, path)
+        batch = shop.bucket(shop.typed(good), "created_date").select(*shop.CUSTOMER_TABLE.fieldNames())
+        return keyed.precombine(batch, table.spec)
+
+    if instant is not None:
+        feed = FileSource("parquet", f"{folder}/customer_feed.parquet")
+        IngestionJob(feed, prepare, KeyedSink(table, instant[COMMIT], "replace")).run(spark)
+    return IngestionJob(KeyedSource(table)).run(spark)
 
 
 MIDYEAR_EXTRACT = "20230701003000000"
@@ -264,8 +290,5 @@ def customer_dimension_as_of_delivery(spark: SparkSession, folder: str,
     """The customer dimension as it stood right after the delivery committed at
     ``instant`` (by default the mid-year full extract), read as of that commit
     from the dimension's commit log."""
-    path = work_folder(spark, "customers_scd2_as_of")
-    dim = shop.read(spark, folder, "customer_dim").select(*shop.CUSTOMER_DIM.fieldNames())
-    cand = dimension_candidates(spark, folder, "customers")
-    table = load_dimension(spark, path, dim, cand, shop.CUSTOMER_TRACKED, shop.CUSTOMER_DIM)
+    table = load_dimension(spark, folder, work_folder(spark, "customers_scd2_as_of"), "customers")
     return table.snapshot(as_of=instant).drop(COMMIT)

@@ -115,12 +115,6 @@ def reject_reason(id_col: str = "id", updated: str = "updated_date") -> F.Column
              .when(~is_valid_timestamp(updated), F.lit("bad_updated_date")))
 
 
-def loadable(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(loadable rows, rejected rows) of a typed feed: NULL id or update time rejects."""
-    ok = F.col("id").isNotNull() & F.col("updated_date").isNotNull()
-    return feed.where(ok), feed.where(~ok)
-
-
 def bucket(df: DataFrame, source: str, pattern: str = DAY_PATTERN) -> DataFrame:
     """Add the partition value ``date`` from a timestamp column."""
     return df.withColumn("date", day_bucket(source, pattern))

@@ -3,8 +3,8 @@ listings, keyed writes, compaction, restores and audits.
 
 The stored table is a commit log (``customer_store``): rows with their commit
 instant and operation. Reads apply the snapshot rule of
-``stowline.operators.keyed``; writes take a working copy of the table
-(``loads.store_table``) and add one commit to it.
+``stowline.operators.keyed``; writes leave the stored files as they are and add one
+commit beside them (``loads.store_table``).
 """
 
 from __future__ import annotations
@@ -53,8 +53,11 @@ def read_customer_partitions(spark: SparkSession, folder: str, first: str = "202
 
 
 def changes_since_instant(spark: SparkSession, folder: str, instant: str = PAST_INSTANT) -> DataFrame:
-    """Current rows written after ``instant``, for incremental consumers."""
-    return read_customer_snapshot(spark, folder).where(F.col(COMMIT) > F.lit(instant))
+    """Current rows written after ``instant``, for incremental consumers.
+
+    Only later commits are read: rows of earlier ones neither count nor supersede these.
+    """
+    return keyed.snapshot(store_log(spark, folder).where(F.col(COMMIT) > F.lit(instant)), SPEC)
 
 
 def list_commits(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +167,7 @@ def snapshot_count_per_commit(spark: SparkSession, folder: str) -> DataFrame:
     events = log.groupBy(*ident, COMMIT).agg(
         F.count(F.when(F.col(OP) != DELETE, 1)).alias("_n"),
         F.max(F.col(OP).isin(UPSERT, DELETE)).alias("_cut"))
-    later = Window.partitionBy(*ident).orderBy(COMMIT).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*ident).orderBy(F.desc(COMMIT)).rowsBetween(Window.unboundedPreceding, -1)
     events = events.withColumn("_ends", F.min(F.when(F.col("_cut"), F.col(COMMIT))).over(later))
     starts = events.select("id", F.col(COMMIT), F.col("_n").alias("_d"))
     ends = events.where(F.col("_ends").isNotNull()).select(
@@ -252,6 +255,6 @@ def compact_customer_store(spark: SparkSession, folder: str,
     """
     snap = read_customer_snapshot(spark, folder)
     target = KeyedTable(spark, work_folder(spark, "store_compacted"), SPEC, shop.CUSTOMER_TABLE)
-    refuse_self_write(snap, target.path)
+    refuse_self_write(f"{folder}/customer_store.parquet", target.path)
     target.commit(keyed.bulk_insert_rows(snap, instant), instant, "bulk_insert")
     return target.snapshot()

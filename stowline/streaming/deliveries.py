@@ -1,17 +1,20 @@
-"""Structured Streaming loads: deliveries arrive as files and are applied whole.
-
-Each stream reads a folder of delivery files (one file per delivery, picked up
-in arrival order, ``max_files`` per micro-batch) and applies every delivery in
-the micro-batch with ``foreachBatch`` as one commit of a ``KeyedTable``. The
-stream's checkpoint records which files were read; the table's commit records
-say which deliveries were applied. A micro-batch replayed after a restart finds
-its deliveries committed and skips them, and a delivery whose write stopped
-half-way has no record, so it is applied again from the start: no delivery is
-lost or applied twice, and none is visible half written.
+"""Structured Streaming loads: each delivery is applied whole, in arrival order.
+
+A delivery may consist of any number of files. The stream therefore reads the list
+of deliveries, which names each one when it is complete, and takes the delivery's
+rows from the feed. Every delivery becomes one commit of a ``KeyedTable``. The
+stream's checkpoint records which entries of the list were read; the table's commit
+records say which deliveries were applied. A micro-batch replayed after a restart
+finds its deliveries committed and skips them, and a delivery whose write stopped
+half-way has no record, so it is applied again from the start: no delivery is lost
+or applied twice, and none is visible half written.
+
+A feed stored with one folder per ``batch_id`` is read one delivery at a time.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -19,17 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowline.functions.columns import (
+    DAY_PATTERN,
+    commit_instant,
+    day_bucket,
+    instant_of,
+    timestamp_of,
+    ts_literal,
+)
 from stowline.operators import keyed
 from stowline.operators.dedup import latest_per_key
 from stowline.operators.keyed import COMMIT, INSERT, KeySpec
-from stowline.operators.scd2 import LOAD_TS, replay
+from stowline.operators.scd2 import ACTIVE, LOAD_TS, apply_load
+from stowline.plans import shop
 from stowline.plans.keyed_table import KeyedTable
-from stowline.functions.columns import commit_instant, day_bucket, instant_of, parse_timestamp
 
+#: Applies one delivery: its rows, its batch id and its commit instant.
+Step = Callable[[DataFrame, int, str], None]
 
-def delivery_stream(spark: SparkSession, source: str, schema: T.StructType,
-                    max_files: int = 1) -> DataFrame:
-    """Feed rows of the delivery files in ``source``, oldest file first."""
+
+def arrivals(spark: SparkSession, source: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
+    """The list of deliveries as it grows, oldest files first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .option("latestFirst", "false").parquet(source))
 
@@ -45,84 +58,76 @@ def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
 
 
 class DeliveryApplier:
-    """Applies the deliveries of each micro-batch, in arrival order, once each.
+    """Applies the listed deliveries in arrival order, once each.
 
-    ``deliveries`` lists the entity's deliveries (``batch_id``, ``delivered_at``);
-    ``apply(rows, batch_id, instant, load_ts)`` writes one delivery's commit.
+    Called with rows of the list (``batch_id``, ``delivered_at``); ``feed`` holds the
+    rows of all deliveries with their ``batch_id``.
     """
 
-    def __init__(self, table: KeyedTable, deliveries: DataFrame, apply):
+    def __init__(self, table: KeyedTable, feed: DataFrame, apply: Step):
         self.table = table
-        self.deliveries = deliveries.select("batch_id", "delivered_at", commit_instant("delivered_at").alias(COMMIT))
+        self.feed = feed
         self.apply = apply
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        # The batch ids of one micro-batch: one per delivery file it read.
-        ids = [r["batch_id"] for r in batch.select("batch_id").distinct().collect()]
-        if not ids:
-            return
-        done = self.table.committed_batches()
-        due = (self.deliveries.where(F.col("batch_id").isin(ids))
-               .orderBy("delivered_at", "batch_id").collect())
-        for d in due:
-            if d["batch_id"] in done:
-                continue
-            self.apply(batch.where(F.col("batch_id") == d["batch_id"]), d["batch_id"], d[COMMIT],
-                       d["delivered_at"])
-
-
-def keyed_upsert_step(table: KeyedTable, bucket_from: str, pattern: str, quarantine: str,
-                      columns: Sequence[str]):
+    def __call__(self, listed: DataFrame, epoch_id: int = 0) -> None:
+        due = listed.select(commit_instant("delivered_at").alias(COMMIT), "batch_id").orderBy("delivered_at", "batch_id").collect()
+        done = self.table.committed_batches() if due else set()
+        for instant, batch_id in due:
+            if batch_id not in done:
+                self.apply(self.feed.where(F.col("batch_id") == batch_id), batch_id, instant)
+
+
+def accepted(rows: DataFrame, batch_id: int, quarantine: str) -> DataFrame:
+    """The delivery's loadable rows, typed; the others go to quarantine with their reason."""
+    tagged = rows.withColumn("reason", shop.reject_reason())
+    tagged.where(F.col("reason").isNotNull()).drop("batch_id").write.parquet(
+        f"{quarantine}/batch_id={batch_id}/run={uuid.uuid4().hex}")
+    return shop.typed(tagged.where(F.col("reason").isNull()).drop("reason"))
+
+
+def keyed_upsert_step(table: KeyedTable, bucket_from: str, pattern: str, quarantine: str) -> Step:
     """One delivery as an upsert commit: parse, quarantine, bucket, precombine."""
 
-    def apply(rows: DataFrame, batch_id: int, instant: str, load_ts) -> None:
-        reason = (F.when(F.col("id").isNull(), F.lit("null_id"))
-                   .when(parse_timestamp("updated_date").isNull(), F.lit("bad_updated_date")))
-        tagged = rows.withColumn("reason", reason)
-        tagged.where(F.col("reason").isNotNull()).write.parquet(
-            f"{quarantine}/batch_id={batch_id}/run={uuid.uuid4().hex}")
-        good = tagged.where(F.col("reason").isNull()).drop("reason")
-        typed = good.withColumns({c: parse_timestamp(c) for c in ("created_date", "updated_date")})
-        out = typed.withColumns({"date": day_bucket(bucket_from, pattern),
-                                 "w_create_ts": F.lit(load_ts).cast("timestamp")})
-        table.commit(keyed.upsert_rows(out.select(*columns), table.spec, instant), instant, "upsert",
-                     batch_id)
+    def apply(rows: DataFrame, batch_id: int, instant: str) -> None:
+        out = accepted(rows, batch_id, quarantine).withColumns(
+            {"date": day_bucket(bucket_from, pattern), shop.STAMP: ts_literal(timestamp_of(instant))})
+        table.upsert(out.select(*table.schema.fieldNames()), instant, batch_id)
 
     return apply
 
 
-def scd2_step(table: KeyedTable, order: Sequence[str], tracked: Sequence[str], quarantine: str):
-    """One delivery as a type 2 commit against the dimension's current state."""
+def scd2_step(table: KeyedTable, order: Sequence[str], tracked: Sequence[str], quarantine: str,
+              restamp: bool = False) -> Step:
+    """One delivery as a type 2 commit against the dimension's current state.
 
-    def apply(rows: DataFrame, batch_id: int, instant: str, load_ts) -> None:
-        ok = F.col("id").isNotNull() & parse_timestamp("updated_date").isNotNull()
-        rows.where(~ok).write.parquet(f"{quarantine}/batch_id={batch_id}/run={uuid.uuid4().hex}")
-        typed = rows.where(ok).withColumns({c: parse_timestamp(c) for c in ("created_date", "updated_date")})
-        cand = latest_per_key(typed.drop("batch_id").withColumn(LOAD_TS, F.lit(load_ts).cast("timestamp")),
-                              ["id", LOAD_TS], order)
+    With ``restamp``, the version of every delivered key starts anew even if nothing
+    changed.
+    """
+
+    def apply(rows: DataFrame, batch_id: int, instant: str) -> None:
+        load_ts = ts_literal(timestamp_of(instant))
+        good = accepted(rows, batch_id, quarantine).drop("batch_id").withColumn(LOAD_TS, load_ts)
+        cand = latest_per_key(good, ["id", LOAD_TS], order)
         # Only the delivery's keys can change: restrict the log to them (whole
         # identities, so the snapshot rule is unaffected) before reading state.
         log = table.log().join(cand.select("id").distinct(), "id", "left_semi")
         dim = keyed.snapshot(log, table.spec).drop(COMMIT)
-        _, writes = replay(dim, cand, "id", tracked)
-        log = keyed.tag(writes.drop(LOAD_TS), keyed.UPSERT, instant)
-        table.commit(log, instant, "upsert", batch_id)
+        out = apply_load(dim.where(F.col(ACTIVE)), cand.drop(LOAD_TS), "id", tracked, load_ts, restamp)
+        table.commit(out, instant, "upsert", batch_id)
 
     return apply
 
 
-def seed_dimension(table: KeyedTable, dim: DataFrame) -> None:
-    """Make ``dim`` the first commit of an empty dimension table."""
-    if table.records():
-        return
-    start = dim.agg(F.max("w_create_ts")).first()[0]
-    if start is not None:
-        instant = instant_of(start)
-        table.commit(keyed.tag(dim, INSERT, instant), instant, "import")
+def dimension_log(dim: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``dim`` as the first commit of a dimension table, made before any of ``deliveries``."""
+    newest = dim.agg(commit_instant(F.max(shop.STAMP))).first()[0]
+    first = deliveries.agg(F.min(commit_instant("delivered_at"))).first()[0]
+    if newest is None or first is not None and newest >= first:
+        newest = instant_of(timestamp_of(first) - _dt.timedelta(milliseconds=1)) if first else "0" * 17
+    return keyed.tag(dim, INSERT, newest)
 
 
-def dimension_spec() -> KeySpec:
-    return KeySpec(("id", "effective_start_date"), "date", ())
+DIMENSION_SPEC = KeySpec(("id", "effective_start_date"), "date", ())
 
 
 COUNT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
@@ -133,21 +138,21 @@ ARRIVAL_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                                T.StructField("delivered_at", T.TimestampType())])
 
 
-def arrival_step(table: KeyedTable):
+def arrival_step(table: KeyedTable) -> Step:
     """One delivery's arrival record as an upsert commit keyed by batch id."""
 
-    def apply(rows: DataFrame, batch_id: int, instant: str, load_ts) -> None:
+    def apply(rows: DataFrame, batch_id: int, instant: str) -> None:
         out = rows.select("batch_id", "entity", "delivered_at")
         table.commit(keyed.tag(out, keyed.UPSERT, instant), instant, "upsert", batch_id)
 
     return apply
 
 
-def count_step(table: KeyedTable):
+def count_step(table: KeyedTable) -> Step:
     """One delivery's arrival counts as an upsert commit keyed by batch id."""
 
-    def apply(rows: DataFrame, batch_id: int, instant: str, load_ts) -> None:
-        bad = F.col("id").isNull() | ~F.coalesce(parse_timestamp("updated_date").isNotNull(), F.lit(False))
+    def apply(rows: DataFrame, batch_id: int, instant: str) -> None:
+        bad = shop.reject_reason().isNotNull()
         counts = rows.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(bad, 1)).alias("invalid_rows"))
         out = counts.select(F.lit(batch_id).cast("long").alias("batch_id"), "rows", "invalid_rows")
         table.commit(keyed.tag(out, keyed.UPSERT, instant), instant, "upsert", batch_id)
@@ -163,3 +168,40 @@ def audit_totals(arrived: DataFrame, counts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("files"),
                  F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
                  F.coalesce(F.sum("invalid_rows"), F.lit(0)).cast("long").alias("invalid_rows")))
+
+
+def upsert_stream(spark: SparkSession, listed: DataFrame, feed: DataFrame, root: str, entity: str,
+                  bucket_from: str, pattern: str = DAY_PATTERN) -> tuple[KeyedTable, Callable[[], None]]:
+    """A keyed table of ``entity`` under ``root`` and the job that upserts listed deliveries into it.
+
+    The job runs until the list is drained; run it again to go on where it stopped.
+    """
+    schema, order = ((shop.CUSTOMER_TABLE, shop.CUSTOMER_ORDER) if entity == "customers"
+                     else (shop.ORDER_TABLE, shop.ORDER_ORDER))
+    table = KeyedTable(spark, f"{root}/table", KeySpec("id", "date", order), schema)
+    handle = DeliveryApplier(table, feed, keyed_upsert_step(table, bucket_from, pattern, f"{root}/quarantine"))
+    return table, lambda: run_stream(listed, f"{root}/checkpoint", handle)
+
+
+def dimension_stream(spark: SparkSession, listed: DataFrame, feed: DataFrame, dim: DataFrame, known: DataFrame,
+                     root: str) -> tuple[KeyedTable, Callable[[], None]]:
+    """A type 2 customer dimension under ``root``, starting from ``dim``, and the job that
+    applies listed deliveries to it. ``known`` lists the deliveries known so far."""
+    table = KeyedTable(spark, f"{root}/table", DIMENSION_SPEC, shop.CUSTOMER_DIM, base=dimension_log(dim, known),
+                       folders=False)
+    handle = DeliveryApplier(table, feed, scd2_step(table, shop.CUSTOMER_ORDER, shop.CUSTOMER_TRACKED, f"{root}/quarantine"))
+    return table, lambda: run_stream(listed, f"{root}/checkpoint", handle)
+
+
+def audit_stream(spark: SparkSession, listed: DataFrame, feed: DataFrame,
+                 root: str) -> tuple[Callable[[], DataFrame], Callable[[], None]]:
+    """The totals of arrived files, and the job that records listed deliveries and their rows."""
+    counts = KeyedTable(spark, f"{root}/counts", KeySpec("batch_id"), COUNT_SCHEMA)
+    arrived = KeyedTable(spark, f"{root}/arrivals", KeySpec("batch_id"), ARRIVAL_SCHEMA)
+    count = DeliveryApplier(counts, feed, count_step(counts))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        count(batch, epoch)
+        DeliveryApplier(arrived, batch, arrival_step(arrived))(batch, epoch)
+
+    return (lambda: audit_totals(arrived.snapshot(), counts.snapshot())), lambda: run_stream(listed, f"{root}/checkpoint", handle)

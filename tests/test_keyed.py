@@ -51,15 +51,15 @@ def test_overwrite_and_delete_partitions(spark):
                                     ("001", "insert", 3, None, "c")], LOG)
     snap = keyed.snapshot(stored, SPEC)
     batch = spark.createDataFrame([(9, "d1", "new"), (9, "d1", "new")], "id bigint, date string, v string")
-    log = keyed.append_log(stored, keyed.overwrite_partitions_rows(snap, batch, SPEC, "002"))
-    assert rows(keyed.snapshot(log, SPEC)) == [("001", 2, "d2", "b"), ("001", 3, None, "c"),
+    log = keyed.append_log(stored, keyed.overwrite_rows(batch, batch, SPEC, "002"))
+    assert rows(keyed.snapshot(log, SPEC, cleared=True)) == [("001", 2, "d2", "b"), ("001", 3, None, "c"),
                                                ("002", 9, "d1", "new"), ("002", 9, "d1", "new")]
     parts = spark.createDataFrame([("d2",), (None,)], "date string")
-    log2 = keyed.append_log(stored, keyed.delete_partitions_rows(snap, parts, SPEC, "002"))
-    assert rows(keyed.snapshot(log2, SPEC)) == [("001", 1, "d1", "a"), ("001", 3, None, "c")]
-    log3 = keyed.append_log(stored, keyed.overwrite_table_rows(snap, batch.limit(1), SPEC, "002"))
-    assert rows(keyed.snapshot(log3, SPEC)) == [("002", 9, "d1", "new")]
-    assert rows(keyed.as_of(log3, SPEC, "001")) == rows(snap)
+    log2 = keyed.append_log(stored, keyed.delete_partitions_rows(parts, SPEC, "002"))
+    assert rows(keyed.snapshot(log2, SPEC, cleared=True)) == [("001", 1, "d1", "a"), ("001", 3, None, "c")]
+    log3 = keyed.append_log(stored, keyed.overwrite_rows(snap, batch.limit(1), SPEC, "002"))
+    assert rows(keyed.snapshot(log3, SPEC, cleared=True)) == [("002", 9, "d1", "new")]
+    assert rows(keyed.as_of(log3, SPEC, "001", cleared=True)) == rows(snap)
 
 
 def test_fail_on_null(spark):

@@ -54,8 +54,8 @@ def test_snapshot_equals_sequential_model(spark, history):
         elif op == "delete":
             new = keyed.delete_rows(b, SPEC, c)
         else:
-            new = keyed.overwrite_partitions_rows(keyed.snapshot(log, SPEC), b, SPEC, c)
+            new = keyed.overwrite_rows(b, b, SPEC, c)
         log = spark.createDataFrame(keyed.append_log(log, new).collect(), LOG)
     for c, want in model(history):
-        got = Counter(tuple(r) for r in keyed.as_of(log, SPEC, c).collect())
+        got = Counter(tuple(r) for r in keyed.as_of(log, SPEC, c, cleared=True).collect())
         assert got == want, c

@@ -67,7 +67,7 @@ def test_restore_replace_and_compact(spark, scratch):
     with pytest.raises(SelfOverwriteError):
         t.compact_into(t, "011")
     with pytest.raises(SelfOverwriteError):
-        refuse_self_write(t.snapshot(), t.path)
+        refuse_self_write(t.data_path, t.path)
 
 
 def test_committed_batches(spark, scratch):
