@@ -43,3 +43,17 @@ def test_patch_value_truth_table(spark):
     df = spark.createDataFrame([r[:2] for r in rows], "stored string, incoming string")
     got = [r.v for r in df.select(patch_value("stored", "incoming").alias("v")).collect()]
     assert got == [r[2] for r in rows]
+
+
+def test_constants_mean_the_session_zone(spark, monkeypatch):
+    import time
+    from pyspark.sql import functions as F
+    from stowline.functions.columns import OPEN_END, ts_literal
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        text = spark.range(1).select(F.date_format(ts_literal(OPEN_END), "yyyy-MM-dd HH:mm:ss").alias("t")).first().t
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert text == "2999-12-31 23:59:59"

@@ -4,7 +4,8 @@ from pyspark.sql import types as T
 
 from stowline.operators import keyed
 from stowline.operators.keyed import KeySpec
-from stowline.plans.keyed_table import KeyedTable, SelfOverwriteError, refuse_self_write
+from stowline.plans.ingestion import IngestionJob
+from stowline.plans.keyed_table import KeyedSink, KeyedSource, KeyedTable, SelfOverwriteError, refuse_self_write
 
 import pytest
 
@@ -81,3 +82,55 @@ def test_null_key_fails_write_and_leaves_nothing(spark, scratch):
     with pytest.raises(Exception, match="NULL id"):
         t.upsert(batch(spark, [(None, "d", "a"), (2, "d", "b")]), "001")
     assert t.records() == [] and rows(t.snapshot()) == []
+
+
+def test_commits_written_after_a_restore_count_again(spark, scratch):
+    t = table(spark, scratch)
+    for instant, v in (("001", "a"), ("002", "b"), ("003", "c")):
+        t.upsert(batch(spark, [(int(instant), "d", v)]), instant)
+    t.restore("001")
+    assert rows(t.snapshot()) == rows(t.snapshot(as_of="003")) == [("001", 1, "d", "a")]
+    t.upsert(batch(spark, [(2, "d", "again")]), "002")
+    assert rows(t.snapshot()) == [("001", 1, "d", "a"), ("002", 2, "d", "again")]
+
+
+def test_replace_removes_all_commits_whatever_their_instant(spark, scratch):
+    t = table(spark, scratch)
+    t.upsert(batch(spark, [(1, "d", "a")]), "001")
+    t.upsert(batch(spark, [(2, "d", "late")]), "009")
+    t.replace(batch(spark, [(5, "x", "z")]), "005")
+    assert rows(t.snapshot()) == [("005", 5, "x", "z")] and rows(t.snapshot(as_of="001")) == []
+
+
+def test_missing_data_is_an_error(spark, scratch):
+    t = table(spark, scratch)
+    t.upsert(batch(spark, [(1, "d", "a")]), "001")
+    gone = KeyedTable(spark, t.path, SPEC, SCHEMA)
+    type(gone).data_path, kept = property(lambda self: f"{self.path}/nowhere"), type(gone).data_path
+    try:
+        with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+            gone.snapshot()
+    finally:
+        type(gone).data_path = kept
+
+
+def test_writes_add_only_the_change_to_a_stored_log(spark, scratch):
+    stored = batch(spark, [(i, f"d{i % 5}", "old") for i in range(50)])
+    t = KeyedTable(spark, f"{scratch}/{uuid.uuid4().hex}", SPEC, SCHEMA, base=keyed.bulk_insert_rows(stored, "001"))
+    t.upsert(batch(spark, [(1, "d1", "new"), (2, "d2", "new")]), "002")
+    written = spark.read.parquet(t.data_path)
+    assert written.count() == 2 and {r[0] for r in written.select("_partition").distinct().collect()} == {"d1", "d2"}
+    t.overwrite_partitions(batch(spark, [(7, "d3", "only")]), "003")
+    assert spark.read.parquet(t.data_path).count() == 4  # one marker and one row
+    assert t.snapshot().count() == 41 and t.snapshot(as_of="001").count() == 50
+    t.restore("001")
+    assert rows(t.snapshot()) == rows(t.snapshot(as_of="001"))
+
+
+def test_keyed_table_as_source_and_sink_of_a_job(spark, scratch):
+    source, target = table(spark, scratch), table(spark, scratch)
+    source.upsert(batch(spark, [(1, "d", "a")]), "001")
+    IngestionJob(KeyedSource(source), lambda df: df.drop("_commit_time"), KeyedSink(target, "005")).run(spark)
+    assert rows(KeyedSource(target).read(spark)) == [("005", 1, "d", "a")]
+    with pytest.raises(ValueError):
+        KeyedSink(target, "006", "drop")

@@ -120,3 +120,19 @@ def test_mysql_preset_options():
 def test_as_boolean(spark):
     df = spark.createDataFrame([(1,), (0,)], "is_active tinyint")
     assert [r[0] for r in as_boolean(df, ["is_active"]).collect()] == [True, False]
+
+
+def test_quoted_csv_of_several_files_reads_whole(spark, scratch):
+    from stowline.sources.files import csv_scan_glob, csv_scan_inferred
+    rows = [("1", 'say "hi", you'), ("2", "a,b"), ("3", 'ends with "'), ("4", "plain")]
+    frame = spark.createDataFrame(rows, "id string, name string").repartition(3)
+    frame.write.options(header=True, quote='"', escape='"').csv(f"{scratch}/day1.csv")
+    assert sorted(map(tuple, csv_scan_glob(spark, f"{scratch}/day*.csv").collect())) == rows
+    assert sorted((str(r.id), r.name) for r in csv_scan_inferred(spark, f"{scratch}/day1.csv").collect()) == rows
+
+
+def test_predicate_keeps_true_rows_only(spark, scratch):
+    from stowline.plans.feeds import filter_by_predicate
+    rows = [(5001, "F"), (5000, "F"), (9000, "M"), (9000, None), (None, "F"), (7000, "F")]
+    spark.createDataFrame(rows, "id long, gender string").write.parquet(f"{scratch}/customer_feed.parquet")
+    assert sorted(r.id for r in filter_by_predicate(spark, scratch).collect()) == [5001, 7000]
