@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.llm.stored import labelled_sample
+
 #: Kinds of bytes counted in a line.
 KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b".,;:'\"()?-", b"!", b"|<>{}[]\\/_=+~^`@", b"#$%&*",
          bytes(range(128, 256)))
@@ -168,10 +170,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 3000, longest: int = 5
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1); NULL labels and texts are left out.
     """
-    known = labels.where("label is not null").select("doc_id", "label")
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.length("text") <= longest).join(known, "doc_id")
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text", "label").limit(most).collect()
-    return fit([bytes(r.text) for r in sample], [r.label for r in sample])
+    sample = labelled_sample(docs, labels, most, longest)
+    return fit([r.text.encode() for r in sample], [r.label for r in sample])
 
 
 def quality(field: LineField) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stowline.session import work_folder
@@ -34,3 +34,17 @@ def keep_rows(docs: DataFrame, chosen: DataFrame, content: Column) -> DataFrame:
     rows = docs.withColumn("_key", content)
     found = rows.join(keys, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_content")), "left_semi")
     return found.dropDuplicates(["_key", "doc_id"]).select(*docs.columns)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, longest: int) -> list[Row]:
+    """``text`` and ``label`` of at most ``most`` labelled documents of at most ``longest`` characters.
+
+    The labels' ids are chosen first, by a hash, so that no text but the chosen ones
+    leaves the task that reads it. Rows without a label or text are left out; of rows
+    that share an id, the one with the least text counts.
+    """
+    known = labels.where("label is not null and doc_id is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    short = docs.select("doc_id", "text").where(F.length("text") <= longest)
+    found = short.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "label")).alias("row"))
+    return found.orderBy(F.xxhash64("doc_id"), "doc_id").select("row.*").collect()

@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.llm.stored import labelled_sample
+
 #: Three letters count if they lie within this many, and each step apart costs this factor.
 SPAN, DECAY = 6, 0.6
 #: Letters as 1 to 26, bytes of other scripts as 27 to 31, all else skipped.
@@ -188,9 +190,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 4000, longest: int = 5
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1); NULL labels and texts are left out.
     """
-    known = labels.where("label is not null").select("doc_id", "label")
-    rows = docs.select("doc_id", "text").where(F.length("text") <= longest).join(known, "doc_id")
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text", "label").limit(most).collect()
+    sample = labelled_sample(docs, labels, most, longest)
     return fit([r.text for r in sample], [r.label for r in sample])
 
 
