@@ -281,6 +281,26 @@ class KeyedTable:
             raise SelfOverwriteError(f"{self.path} cannot be compacted into itself")
         return target.commit(keyed.bulk_insert_rows(self.snapshot(), instant), instant, "bulk_insert")
 
+    def copy_without(self, keys: DataFrame, target: KeyedTable) -> None:
+        """Write all commits of this table to ``target``, at their instants, without the rows whose record key is in ``keys``.
+
+        Every read of ``target`` then gives what this table gives, less those keys, and none
+        of its files holds them. This table's own files are its owner's to remove.
+        """
+        refuse_self_write(self.path, target.path)
+        log, made = self.log(), {c.instant: c for c in self.live_commits()}
+        instants = {r[0] for r in log.select(COMMIT).distinct().collect()}  # one for each commit
+        kept = log.join(keys.select(*self.spec.key).distinct(), list(self.spec.key), "left_anti")
+        write = uuid.uuid4().hex
+        target._append(kept, write)
+        records = []
+        for instant in sorted(instants | set(made)):
+            old = made.get(instant)
+            # What a replacement undid is not copied, so its rows count as an insert.
+            operation = "bulk_insert" if old is None or old.operation == "replace" else old.operation
+            records.append(Commit(instant, operation, write, old.batch_id if old else None))
+        target._record(records, write)
+
 
 def refuse_self_write(source: str, target: str) -> None:
     """Refuse to write a table at ``target`` from data at ``source`` if one lies in the other."""

@@ -55,14 +55,19 @@ def _split_raw(feed: DataFrame, reason: F.Column) -> tuple[DataFrame, DataFrame]
 
 
 def load_backlog(spark: SparkSession, folder: str, path: str, entity: str,
-                 bucket_from: str, pattern: str) -> KeyedTable:
-    """Upsert every delivery of ``entity`` in arrival order into the table at ``path``."""
+                 bucket_from: str, pattern: str = DAY_PATTERN, before: str | None = None) -> KeyedTable:
+    """Upsert every delivery of ``entity`` in arrival order into the table at ``path``, or
+    only those that arrived before the instant ``before``."""
     if entity == "customers":
         feed_name, schema, spec = "customer_feed", shop.CUSTOMER_TABLE, CUSTOMER_UPSERT
     else:
         feed_name, schema, spec = "order_feed", shop.ORDER_TABLE, ORDER_UPSERT
     d = shop.deliveries(spark, folder, entity)
-    good, bad = _split_raw(shop.read(spark, folder, feed_name), shop.reject_reason())
+    feed = shop.read(spark, folder, feed_name)
+    if before is not None:
+        d = d.where(F.col(COMMIT) < before)
+        feed = feed.join(d.select("batch_id"), "batch_id", "left_semi")
+    good, bad = _split_raw(feed, shop.reject_reason())
     _quarantine(bad, path)
     batch = shop.bucket(shop.stamped(shop.typed(good), d), bucket_from, pattern)
     rows = keyed.precombine(batch.select(COMMIT, *schema.fieldNames()), spec, within=[COMMIT])

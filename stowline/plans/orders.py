@@ -1,14 +1,31 @@
 """Reports over the loaded order tables: orders per customer, status counts,
-status transitions and orders joined to the customer version valid at creation."""
+status transitions, a refined table with numeric amounts, and orders joined to the customer version valid at creation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stowline.functions.columns import normalized_text
+from stowline.functions.columns import YEAR_PATTERN, normalized_text
+from stowline.operators.dedup import latest_per_key
+from stowline.operators.keyed import COMMIT, KeySpec
 from stowline.plans import shop
-from stowline.plans.loads import load_orders_daily_history, load_orders_upsert
+from stowline.plans.ingestion import IngestionJob
+from stowline.plans.keyed_table import KeyedSink, KeyedSource, KeyedTable
+from stowline.plans.loads import load_backlog, load_orders_daily_history, load_orders_upsert
+from stowline.session import work_folder
+
+#: Money that reads exactly: sign, currency, 1 to 16 digits (grouped in threes or not), a point and two digits.
+AMOUNT_SHAPE = r"^-?(\$|USD )(\d{1,16}|\d{1,3}(,\d{3}){1,4}|\d(,\d{3}){5})\.\d{2}\z"
+REFINED_ORDERS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+    T.StructField("created_date", T.TimestampType()),
+    T.StructField("updated_date", T.TimestampType()),
+])
 
 
 def orders_per_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +76,20 @@ def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
             & (orders["created_date"] < dim["effective_end_date"]))
     return orders.join(dim, cond, "left").select(
         "id", "date", "customer_id", "status", "created_date", "name", "email", "effective_start_date")
+
+
+def refined_orders(orders: DataFrame) -> DataFrame:
+    """One row per order id, its latest, with clean status and ``amount`` as a number (NULL if ``total`` is none)."""
+    digits = F.regexp_replace("total", "[^0-9.-]", "")
+    amount = F.when(F.col("total").rlike(AMOUNT_SHAPE), digits.try_cast("decimal(18,2)"))
+    return latest_per_key(orders, ["id"], ["updated_date", COMMIT, "date"]).select(
+        "id", "customer_id", normalized_text("status").alias("status"), amount.alias("amount"), "created_date", "updated_date")
+
+
+def refine_order_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts the refined orders of the current order table into a second keyed table, and reads that."""
+    orders = load_backlog(spark, folder, work_folder(spark, "orders_to_refine"), "orders", "created_date", YEAR_PATTERN)
+    refined = KeyedTable(spark, work_folder(spark, "orders_refined"), KeySpec("id", None, "updated_date"), REFINED_ORDERS, folders=False)
+    if commits := orders.timeline():
+        IngestionJob(KeyedSource(orders), refined_orders, KeyedSink(refined, commits[-1])).run(spark)
+    return refined.snapshot().drop(COMMIT)
