@@ -6,12 +6,13 @@ page or piece, with texts and ids as digests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.llm import exact, licenses, overlap, packing, quality, sharding, simhash, token_files, toxicity, url_rules
+from stowline.llm import clustering, exact, licenses, middle, overlap, packing, quality, sharding, simhash, text_rules, token_files, toxicity, url_rules
 from stowline.llm.tokens import read_tokenizer
 from stowline.session import work_folder
 
@@ -109,3 +110,27 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "lang", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     placed = sharding.assign_shards(docs, 40, by=("lang", "source", "size", "doc_id"), ties=("doc_id", "text_crc32"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def kept_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the text rules, and the counts behind it."""
+    docs = _table(spark, folder, "documents")
+    judged = docs.select("doc_id", text_rules.judge_texts(quality_field(spark, folder, docs)).alias("j"))
+    return judged.select("doc_id", *(f"j.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share")))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster of forty, how far it lies from the centroid, and how tight the clusters are."""
+    rows, centroids = clustering.cluster_vectors(_table(spark, folder, "embeddings"))
+    sums = {r["cluster"]: int(r["s"]) for r in rows.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    about = [(i, sums.get(i, 0), sum(sums.values()), d) for i, d in enumerate(digests)]
+    about = spark.createDataFrame(about, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in the middle and put together again."""
+    rows = _table(spark, folder, "documents").select("doc_id", middle.fill_in_middle().alias("m"))
+    return rows.select("doc_id", "m.n", "m.form", "m.prefix_chars", "m.middle_chars", F.sha2("m.output", 256).alias("output_sha256"),
+                       F.sha2(middle.restore(F.col("m.output"), F.col("m.form")), 256).alias("restored_sha256"))

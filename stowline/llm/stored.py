@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -48,3 +53,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, longest: int)
     short = docs.select("doc_id", "text").where(F.length("text") <= longest)
     found = short.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "label")).alias("row"))
     return found.orderBy(F.xxhash64("doc_id"), "doc_id").select("row.*").collect()
+
+
+def slices(texts: pa.Array, most: int) -> Iterator[pa.Array]:
+    """``texts`` a few at a time, each slice of about ``most`` bytes or of one longer text."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // most
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return (texts[a:b] for a, b in zip(cuts, cuts[1:]) if a < b)
