@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: Benchmark text held by a task at once; a larger benchmark is searched block after block.
 BLOCK_BYTES = 16_000_000
 #: Document text whose suffix array is built at once.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 4_000_000
 #: For bytes.translate: lower-cases A-Z and blanks out what is no word character.
 WORD_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 SCHEMA = "n_words: long, n_hit: long, longest: long, items: array<string>, spans: array<struct<start: long, length: long>>"

@@ -138,18 +138,18 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     Needs the column ``length`` (1 to ``capacity``) and keeps all others, which
     are shuffled once; columns already named like the new ones are replaced.
     """
-    rows = stored(pieces.drop("sequence_id", "offset").withColumn("_at", F.monotonically_increasing_id()), "packing")
-    rows = rows.withColumn("_part", F.shiftright("_at", 33))
-    counts = rows.groupBy("_part", "length").agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("_part", "length", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    own = pieces.drop("sequence_id", "offset")
+    rows = stored(own.select(F.struct("*").alias("row"), F.col("length").alias("size"), F.monotonically_increasing_id().alias("at")), "packing")
+    rows = rows.withColumn("part", F.shiftright("at", 33))
+    counts = rows.groupBy("part", "size").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("part", "size", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    totals = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
     # At most a few rows for each length, whatever the number of pieces.
     layout = F.broadcast(pieces.sparkSession.createDataFrame(_layout(plan_sequences(totals, capacity))))
-    within = Window.partitionBy("_part", "length").orderBy("_at")
-    numbered = rows.join(before, ["_part", "length"]).withColumn("_rank", F.col("_before") + F.row_number().over(within) - 1)
-    placed = numbered.join(layout, (F.col("length") == F.col("_size")) & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
-    nth = F.col("_rank") - F.col("_from")
-    return placed.select(*pieces.drop("sequence_id", "offset").columns,
-                         (F.col("_sequence") + F.floor(nth / F.col("_copies"))).alias("sequence_id"),
-                         (F.col("_offset") + nth % F.col("_copies") * F.col("length")).alias("offset"))
+    within = Window.partitionBy("part", "size").orderBy("at")
+    numbered = rows.join(before, ["part", "size"]).withColumn("rank", F.col("before") + F.row_number().over(within) - 1)
+    placed = numbered.join(layout, (F.col("size") == F.col("_size")) & (F.col("rank") >= F.col("_from")) & (F.col("rank") < F.col("_to")))
+    nth = F.col("rank") - F.col("_from")
+    return placed.select("row.*", (F.col("_sequence") + F.floor(nth / F.col("_copies"))).alias("sequence_id"),
+                         (F.col("_offset") + nth % F.col("_copies") * F.col("size")).alias("offset"))

@@ -27,7 +27,7 @@ KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456
 #: A number for each byte; white space has none.
 CODES = np.where(np.arange(256) <= 32, 0, np.arange(256, dtype=np.uint64) ** 5 % 1_000_003 + 1).astype(np.uint32)
 #: Text whose lines are rated at once.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 2_000_000
 
 
 @dataclass

@@ -35,10 +35,10 @@ def keep_rows(docs: DataFrame, chosen: DataFrame, content: Column) -> DataFrame:
     ``content`` says how that key is made from a row. Rows that agree in both come
     out once. The columns are those of ``docs``.
     """
-    keys = chosen.select(F.col("doc_id").alias("_doc"), F.col("content").alias("_content")).distinct()
-    rows = docs.withColumn("_key", content)
-    found = rows.join(keys, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_content")), "left_semi")
-    return found.dropDuplicates(["_key", "doc_id"]).select(*docs.columns)
+    keys = chosen.select(F.col("doc_id").alias("id"), F.col("content").alias("key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), content.alias("own_key"))
+    found = rows.join(keys, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("key")), "left_semi")
+    return found.dropDuplicates(["own_key", "own_id"]).select("row.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, longest: int) -> list[Row]:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Texts encoded at once; bounds a task's memory when rows are short.
-BATCH_BYTES = 12_000_000
+BATCH_BYTES = 3_000_000
 #: Distinct words whose ids a worker remembers, at about 40 bytes each.
 KNOWN_WORDS = 800_000
 #: Letters before the first ASCII character that is no letter. The tokenizer always splits there.

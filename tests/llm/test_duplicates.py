@@ -80,11 +80,52 @@ def test_exact_duplicates_equal_grouping_by_text(spark):
     assert stay.count() == len(sizes) and stay.columns == frame(spark, rows).columns
 
 
-def test_memory_holds_texts_of_earlier_deliveries(spark, scratch):
-    first = exact_duplicates(frame(spark, [(5, "a b"), (6, "c")]), scratch).collect()
-    later = exact_duplicates(frame(spark, [(7, "a  b"), (2, "c"), (8, "d")]), scratch).collect()
-    assert all(r.kept for r in first)
-    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in later} == {(7, 5, 2, False), (2, 2, 2, True), (8, 8, 1, True)}
+def delivery(spark, path, rows):
+    frame(spark, rows).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def found(rows):
+    return {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows.collect()}
+
+
+def test_a_text_kept_first_stays_kept(spark, scratch):
+    first = exact_duplicates(delivery(spark, f"{scratch}/1", [(5, "a b"), (6, "c")]), f"{scratch}/memory")
+    assert found(first) == {(5, 5, 1, True), (6, 6, 1, True)}
+    docs = delivery(spark, f"{scratch}/2", [(7, "a  b"), (2, "c"), (8, "d")])
+    later = {(7, 5, 2, False), (2, 6, 2, False), (8, 8, 1, True)}
+    assert found(exact_duplicates(docs, f"{scratch}/memory")) == later
+    assert found(exact_duplicates(docs, f"{scratch}/memory")) == later  # given again, it adds nothing
+    assert {r.doc_id for r in drop_exact_duplicates(docs, f"{scratch}/memory").collect()} == {8}
+
+
+@pytest.mark.parametrize("step", ["_remember", "_compare"])
+def test_a_delivery_that_failed_half_way_loses_nothing(spark, scratch, monkeypatch, step):
+    docs = delivery(spark, f"{scratch}/1", [(5, "a b"), (6, "c"), (7, "c ")])
+
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(exact, step, fail)
+        with pytest.raises(RuntimeError):
+            exact_duplicates(docs, f"{scratch}/memory")
+    assert found(exact_duplicates(docs, f"{scratch}/memory")) == {(5, 5, 1, True), (6, 6, 1, True), (7, 7, 1, True)}
+
+
+def test_texts_of_earlier_deliveries_are_compared_in_full(spark, scratch, monkeypatch):
+    exact_duplicates(delivery(spark, f"{scratch}/1", [(1, "a")]), f"{scratch}/memory").count()
+    compared = []
+    monkeypatch.setattr(exact, "_compare", lambda docs, groups: compared.extend(r.text for r in docs.collect()))
+    exact_duplicates(delivery(spark, f"{scratch}/2", [(2, "a"), (3, "b")]), f"{scratch}/memory")
+    assert sorted(compared) == ["a", "a", "b"]
+
+
+def test_columns_keep_their_values(spark):
+    rows = [(1, "a", "x", "y"), (2, "a", "z", "w"), (3, "b", "u", "v")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string, row string")
+    for drop in (drop_exact_duplicates, drop_near_duplicates):
+        assert {tuple(r) for r in drop(docs).collect()} == {rows[0], rows[2]}
 
 
 def test_different_texts_under_one_digest_stop_the_job(spark):
