@@ -72,6 +72,12 @@ def commit_instant(c: str | Column) -> Column:
     return F.date_format(_col(c), COMMIT_PATTERN)
 
 
+def instant_time(c: str | Column) -> Column:
+    """The timestamp of a 17-digit commit instant."""
+    text = _col(c)
+    return F.to_timestamp(F.concat(F.substring(text, 1, 14), F.lit("."), F.substring(text, 15, 3)), "yyyyMMddHHmmss.SSS")
+
+
 def instant_of(ts: _dt.datetime) -> str:
     """The commit instant of a Python timestamp, for commits made on the driver."""
     return ts.strftime("%Y%m%d%H%M%S") + f"{ts.microsecond // 1000:03d}"

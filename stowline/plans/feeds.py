@@ -69,7 +69,7 @@ def precombine_customer_deliveries(spark: SparkSession, folder: str) -> DataFram
 
 
 def filter_by_predicate(spark: SparkSession, folder: str,
-                        predicate: str = "id > 5000 AND gender = 'F'") -> DataFrame:
+                        predicate: str = "id > 700 AND gender = 'F'") -> DataFrame:
     """Customer rows for which a SQL predicate is true (unknown counts as false)."""
     return shop.read(spark, folder, "customer_feed").where(F.expr(predicate))
 

@@ -10,9 +10,10 @@ id of the write job that made them. A write job first appends its rows, then
 writes the records of the commits it made. Readers only see rows whose (commit,
 write id) pair has a record, so a job that stopped half-way is never visible,
 and a retried job (a new write id) replaces the records of the same instants:
-each commit becomes visible exactly once, whatever the number of attempts. A
-job may write a whole backlog of commits, each with its own instant and record,
-at the cost of one write.
+each commit becomes visible exactly once, whatever the number of attempts. An
+instant names one commit: of two deliveries that arrive in the same millisecond, the
+second takes the next free one. A job may write a whole backlog of commits, each with
+its own instant and record, at the cost of one write.
 
 The partition value is kept in the data files as well as in the folder name,
 so text such as ``'20220111'`` or an empty string comes back exactly as written.
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowline.functions.columns import empty_as_null, instant_of
+from stowline.functions.columns import empty_as_null, instant_of, timestamp_of
 from stowline.operators import keyed
 from stowline.operators.keyed import COMMIT, OP, KeySpec
 
@@ -44,6 +45,7 @@ _RECORD_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("restored_to", T.StringType()),
     T.StructField("recorded_at", T.StringType()),
+    T.StructField("number", T.LongType()),
     T.StructField(WRITE, T.StringType()),
 ])
 
@@ -58,6 +60,7 @@ class Commit:
     batch_id: int | None = None
     restored_to: str | None = None
     recorded_at: str = ""
+    number: int = 0  # counts the table's write jobs; clocks may step back
 
 
 class SelfOverwriteError(ValueError):
@@ -122,19 +125,24 @@ class KeyedTable:
             if _missing_path(exc):
                 return []
             raise
-        found = [Commit(r[COMMIT], r["operation"], r[WRITE], r["batch_id"], r["restored_to"], r["recorded_at"] or "")
-                 for r in rows]
-        return sorted(found, key=lambda c: (c.recorded_at, c.instant))
+        found = [Commit(r[COMMIT], r["operation"], r[WRITE], r["batch_id"], r["restored_to"], r["recorded_at"] or "",
+                        r["number"] or 0) for r in rows]
+        return sorted(found, key=lambda c: (c.number, c.recorded_at, c.instant))
 
     def _state(self) -> tuple[list[Commit], str | None]:
         """The commits readers see, in time order, and the instant up to which the base log counts.
 
         Replaces and restores undo what was written before them, whatever its
-        instant, and nothing that was written later.
+        instant, and nothing that was written later. A withdrawn delivery counts as if
+        it had never arrived: what it had undone or replaced is back.
         """
         live: dict[str, Commit] = {}
         base_until = "9" * 17 if self.base is not None else None
-        for rec in self.records():
+        records = self.records()
+        withdrawn = {rec.batch_id: at for at, rec in enumerate(records) if rec.operation == "withdraw"}
+        for at, rec in enumerate(records):
+            if rec.operation == "withdraw" or at < withdrawn.get(rec.batch_id, 0):
+                continue
             if rec.operation == "restore":
                 live = {k: c for k, c in live.items() if k <= rec.restored_to}
                 base_until = base_until and min(base_until, rec.restored_to)
@@ -149,12 +157,15 @@ class KeyedTable:
         return [c for c in self._state()[0] if as_of is None or c.instant <= as_of]
 
     def committed_batches(self) -> set[int]:
-        """Batch ids of deliveries already committed and still live."""
-        return {c.batch_id for c in self.live_commits() if c.batch_id is not None}
+        """Batch ids of deliveries already dealt with: committed and still live, or withdrawn."""
+        withdrawn = {c.batch_id for c in self.records() if c.operation == "withdraw"}
+        return withdrawn | {c.batch_id for c in self.live_commits() if c.batch_id is not None}
 
-    def _record(self, commits: Sequence[Commit], write: str) -> None:
+    def _record(self, commits: Sequence[Commit], write: str, known: Sequence[Commit] | None = None) -> None:
+        """Make a write's commits visible; ``known`` are the records so far, if already read."""
         at = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        rows = [(c.instant, c.operation, c.batch_id, c.restored_to, at, write) for c in commits]
+        number = 1 + max((c.number for c in (self.records() if known is None else known)), default=0)
+        rows = [(c.instant, c.operation, c.batch_id, c.restored_to, at, number, write) for c in commits]
         rec = self.spark.createDataFrame(rows, _RECORD_SCHEMA).drop(WRITE)
         rec.coalesce(1).write.json(f"{self.records_path}/{WRITE}={write}")
 
@@ -219,30 +230,58 @@ class KeyedTable:
         out.hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(self.data_path)
 
     def commit(self, rows: DataFrame, instant: str, operation: str,
-               batch_id: int | None = None) -> Commit:
-        """Write one commit of log rows (the log's columns, ``_op`` included)."""
-        return self.commit_many(rows.withColumn(COMMIT, F.lit(instant)),
-                                [(instant, batch_id)], operation)[0]
+               batch_id: int | None = None, publish: bool = True) -> Commit:
+        """Write one commit of log rows (the log's columns, ``_op`` included).
+
+        If another delivery holds ``instant``, the commit takes the next free one.
+        Without ``publish`` no reader sees it until it is given to ``publish``.
+        """
+        known = self.records()
+        holders = {c.instant: c.batch_id for c in known if c.operation != "withdraw"}
+        while batch_id is not None and holders.get(instant, batch_id) != batch_id:
+            instant = instant_of(timestamp_of(instant) + _dt.timedelta(milliseconds=1))
+        made = Commit(instant, operation, uuid.uuid4().hex, batch_id)
+        self._append(rows.withColumn(COMMIT, F.lit(instant)), made.write)
+        if publish:
+            self._record([made], made.write, known)
+        return made
+
+    def publish(self, commit: Commit) -> None:
+        """Let readers see a commit that was written without ``publish``."""
+        self._record([commit], commit.write)
 
     def commit_many(self, rows: DataFrame, commits: Sequence[tuple[str, int | None]],
                     operation: str) -> list[Commit]:
         """Write a backlog of commits in one job; ``rows`` carry their ``_commit_time``.
 
-        ``commits`` lists (instant, batch id) in arrival order. Each instant gets
-        its own record, so snapshots and as-of reads are exactly those of one
+        ``commits`` lists (instant, batch id) in arrival order, no instant twice. Each
+        gets its own record, so snapshots and as-of reads are exactly those of one
         write per commit.
         """
+        if len({c for c, _ in commits}) < len(commits):
+            raise ValueError("two commits of a backlog share an instant")
         write = uuid.uuid4().hex
         self._append(rows, write)
         recs = [Commit(c, operation, write, b) for c, b in commits]
         self._record(recs, write)
         return recs
 
-    def upsert(self, batch: DataFrame, instant: str, batch_id: int | None = None) -> Commit:
+    def withdraw(self, batch_ids: Sequence[int]) -> None:
+        """Take back deliveries: the table reads as if they had never arrived.
+
+        Everything other deliveries wrote stays, before and after them. Deliveries that
+        are not in the table, or no longer, are ignored.
+        """
+        held = {c.batch_id: c for c in self.live_commits()}
+        found = [Commit(held[b].instant, "withdraw", "", b) for b in batch_ids if b in held]
+        if found:
+            self._record(found, uuid.uuid4().hex)
+
+    def upsert(self, batch: DataFrame, instant: str, batch_id: int | None = None, publish: bool = True) -> Commit:
         """Precombine the batch and let it supersede its identities. A NULL key or
         NULL ordering value fails the write, which then leaves no visible rows."""
         checked = keyed.fail_on_null(batch, [*self.spec.key, *self.spec.order[:1]])
-        return self.commit(keyed.upsert_rows(checked, self.spec, instant), instant, "upsert", batch_id)
+        return self.commit(keyed.upsert_rows(checked, self.spec, instant), instant, "upsert", batch_id, publish)
 
     def bulk_insert(self, batch: DataFrame, instant: str, batch_id: int | None = None) -> Commit:
         """Append every batch row, duplicates kept; a NULL key fails the write."""
@@ -333,6 +372,7 @@ class KeyedSink:
     table: KeyedTable
     instant: str
     operation: str = "upsert"
+    batch_id: int | None = None
 
     def __post_init__(self) -> None:
         if self.operation not in ("upsert", "bulk_insert", "delete", "replace", "overwrite_partitions", "overwrite_table"):
@@ -340,3 +380,10 @@ class KeyedSink:
 
     def write(self, df: DataFrame) -> None:
         getattr(self.table, self.operation)(df, self.instant)
+
+    def stage(self, df: DataFrame) -> Callable[[], None]:
+        """Upsert ``df`` as a commit that readers see once the returned function is called."""
+        if self.operation != "upsert":
+            raise ValueError(f"{self.operation} cannot be held back")
+        commit = self.table.upsert(df, self.instant, self.batch_id, publish=False)
+        return lambda: self.table.publish(commit)

@@ -7,9 +7,9 @@ its rows carry its own commit instant, and its commit is recorded in arrival
 order. Because a later
 commit supersedes earlier rows of an identity, the table then reads exactly as
 after loading the deliveries one at a time, and every intermediate state stays
-readable as of its instant. ``resume_customer_upsert`` and the type 2 loads instead
-write one delivery at a time: the former for feeds that arrive over time, the latter
-because a delivery is compared with what the ones before it left.
+readable as of its instant. The type 2 loads work out the changes of all deliveries in
+one pass and write them the same way. ``resume_customer_upsert`` writes one delivery at
+a time, for feeds that arrive over time.
 """
 
 from __future__ import annotations
@@ -17,14 +17,16 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.columns import (
     DAY_PATTERN,
     YEAR_PATTERN,
+    commit_instant,
     day_bucket,
     instant_of,
+    instant_time,
     normalized_text,
     patch_value,
     ts_literal,
@@ -32,8 +34,9 @@ from stowline.functions.columns import (
 from stowline.operators import keyed
 from stowline.operators.dedup import latest_per_key
 from stowline.operators.keyed import COMMIT, OP, UPSERT, KeySpec
+from stowline.operators.scd2 import LOAD_TS, replay
 from stowline.plans import shop
-from stowline.plans.ingestion import IngestionJob
+from stowline.plans.ingestion import IngestionJob, MeasuredJob, Outcome
 from stowline.plans.keyed_table import KeyedSink, KeyedSource, KeyedTable
 from stowline.session import work_folder
 from stowline.sources.files import FileSource
@@ -142,7 +145,7 @@ def resume_upsert(spark: SparkSession, folder: str, path: str,
     write left no record, so its rows stay invisible and the delivery is written
     again from the start. ``stop_after`` ends the run after that many new commits.
     """
-    table = KeyedTable(spark, path, CUSTOMER_UPSERT, shop.CUSTOMER_TABLE)
+    table = KeyedTable(spark, path, CUSTOMER_UPSERT, shop.CUSTOMER_TABLE, folders=False)
     run = uuid.uuid4().hex
     done = table.committed_batches()
     d = shop.deliveries(spark, folder, "customers")
@@ -222,18 +225,28 @@ def load_dimension(spark: SparkSession, folder: str, path: str, entity: str,
                    restamp: bool = False) -> KeyedTable:
     """Apply every delivery of ``entity`` to its type 2 dimension, one commit each in
     arrival order. Customers start from the stored dimension, which is read where it
-    lies; rejected rows go to quarantine beside the table."""
+    lies; rejected rows go to quarantine beside the table.
+
+    The changes of all deliveries are worked out together and written by one job. With
+    ``restamp`` every delivery starts its keys' versions anew and is applied by itself."""
     d = shop.deliveries(spark, folder, entity)
     if entity == "customers":
-        feed, schema, order, tracked = "customer_feed", shop.CUSTOMER_DIM, shop.CUSTOMER_ORDER, shop.CUSTOMER_TRACKED
+        name, schema, order, tracked = "customer_feed", shop.CUSTOMER_DIM, shop.CUSTOMER_ORDER, shop.CUSTOMER_TRACKED
+        dim = shop.read(spark, folder, "customer_dim").select(*schema.fieldNames())
+        table = KeyedTable(spark, path, DIMENSION_SPEC, schema, dimension_log(dim, d), folders=False)
     else:
-        feed, schema, order, tracked = "order_feed", shop.ORDER_DIM, shop.ORDER_ORDER, shop.ORDER_TRACKED
-    base = None
-    if entity == "customers":
-        base = dimension_log(shop.read(spark, folder, "customer_dim").select(*schema.fieldNames()), d)
-    table = KeyedTable(spark, path, DIMENSION_SPEC, schema, base, folders=False)
-    step = scd2_step(table, order, tracked, f"{path}/_quarantine", restamp)
-    DeliveryApplier(table, shop.read(spark, folder, feed), step)(d)
+        name, schema, order, tracked = "order_feed", shop.ORDER_DIM, shop.ORDER_ORDER, shop.ORDER_TRACKED
+        dim, table = spark.createDataFrame([], schema), KeyedTable(spark, path, DIMENSION_SPEC, schema, folders=False)
+    feed = shop.read(spark, folder, name)
+    if restamp:
+        DeliveryApplier(table, feed, scd2_step(table, order, tracked, f"{path}/_quarantine", restamp))(d)
+        return table
+    good, bad = _split_raw(feed, shop.reject_reason())
+    _quarantine(bad.join(d.select("batch_id"), "batch_id", "left_semi"), path)
+    loads = shop.stamped(shop.typed(good), d).withColumn(LOAD_TS, instant_time(COMMIT))
+    _, writes = replay(dim, latest_per_key(loads, ["id", LOAD_TS], order), "id", tracked)
+    rows = writes.withColumns({COMMIT: commit_instant(LOAD_TS), OP: F.lit(UPSERT)})
+    table.commit_many(rows, shop.delivery_order(d), "upsert")
     return table
 
 
@@ -270,14 +283,13 @@ def order_dimension_current_status_counts(spark: SparkSession, folder: str) -> D
 def ingest_customer_file_to_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored customer table by the latest full extract, as an ingestion job
     whose sink is the keyed table, and read it back as a job's source."""
-    path = work_folder(spark, "customers_ingested")
     full = shop.latest_full_extract(spark, folder)
     instant = full.select(COMMIT).first()
     table = store_table(spark, folder, "customers_ingested")
 
     def prepare(feed: DataFrame) -> DataFrame:
         good, bad = _split_raw(feed.join(full, "batch_id"), shop.reject_reason())
-        _quarantine(bad, path)
+        _quarantine(bad, table.path)
         batch = shop.bucket(shop.typed(good), "created_date").select(*shop.CUSTOMER_TABLE.fieldNames())
         return keyed.precombine(batch, table.spec)
 
@@ -297,3 +309,49 @@ def customer_dimension_as_of_delivery(spark: SparkSession, folder: str,
     from the dimension's commit log."""
     table = load_dimension(spark, folder, work_folder(spark, "customers_scd2_as_of"), "customers")
     return table.snapshot(as_of=instant).drop(COMMIT)
+
+
+def withdraw_faulty_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer table after its latest full extract, found faulty, was withdrawn.
+
+    Later deliveries keep what they wrote, and rows that the extract had replaced are back.
+    """
+    table = load_backlog(spark, folder, work_folder(spark, "customers_withdrawn"), "customers", "created_date")
+    faulty = shop.latest_full_extract(spark, folder)
+    table.withdraw([r["batch_id"] for r in faulty.select("batch_id").collect()])
+    return table.snapshot()
+
+
+def load_within_limit(spark: SparkSession, folder: str, table: KeyedTable, limit: float) -> list[tuple[int, Outcome]]:
+    """Upsert every customer delivery but those with more than ``limit`` invalid rows (a share).
+
+    Returns what happened to each delivery. Rejected rows of loaded deliveries go to
+    quarantine; nothing of a withheld one is ever visible.
+    """
+    d = shop.deliveries(spark, folder, "customers")
+    invalid, outcomes = shop.reject_reason().isNotNull(), []
+    for instant, batch_id in shop.delivery_order(d):
+        own = d.where(F.col("batch_id") == batch_id)
+
+        def prepare(rows: DataFrame, own: DataFrame = own) -> DataFrame:
+            return shop.bucket(shop.stamped(shop.typed(rows), own), "created_date").select(*table.schema.fieldNames())
+
+        source = FileSource("parquet", f"{folder}/customer_feed.parquet", where=F.col("batch_id") == batch_id)
+        job = MeasuredJob(source, KeyedSink(table, instant, batch_id=batch_id), invalid, prepare, limit)
+        outcomes.append((batch_id, job.run(spark)))
+    loaded = spark.createDataFrame([(b,) for b, o in outcomes if o.loaded], "batch_id long")
+    rejected = shop.read(spark, folder, "customer_feed").withColumn("reason", shop.reject_reason()).where("reason is not null")
+    _quarantine(rejected.join(F.broadcast(loaded), "batch_id", "left_semi"), table.path)
+    return outcomes
+
+
+def load_customers_with_reject_limit(spark: SparkSession, folder: str, limit: float = 0.005) -> DataFrame:
+    """What became of each customer delivery under a limit of invalid rows, and the table's size after its turn."""
+    table = KeyedTable(spark, work_folder(spark, "customers_within_limit"), CUSTOMER_UPSERT, shop.CUSTOMER_TABLE, folders=False)
+    outcomes = [(b, o.rows, o.rejected, o.loaded) for b, o in load_within_limit(spark, folder, table, limit)]
+    # Upserts only ever add identities, so each counts from the commit that first wrote it.
+    born = table.log().groupBy("id", "date").agg(F.min(COMMIT).alias(COMMIT)).groupBy(COMMIT).agg(F.count(F.lit(1)).alias("new"))
+    report = (shop.deliveries(spark, folder, "customers").join(spark.createDataFrame(outcomes, "batch_id long, rows long, rejected long, loaded boolean"), "batch_id")
+              .join(born, COMMIT, "left"))
+    so_far = F.coalesce(F.sum("new").over(Window.orderBy(COMMIT)), F.lit(0))  # one row a delivery
+    return report.select("batch_id", "rows", "rejected", "loaded", so_far.alias("table_rows"))

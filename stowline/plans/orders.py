@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowline.functions.columns import YEAR_PATTERN, normalized_text
+from stowline.functions.columns import YEAR_PATTERN, day_bucket, normalized_text
 from stowline.operators.dedup import latest_per_key
+from stowline.operators.intervals import join_valid
 from stowline.operators.keyed import COMMIT, KeySpec
 from stowline.plans import shop
 from stowline.plans.ingestion import IngestionJob
@@ -63,21 +64,41 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each current order with the customer version valid when it was created.
 
-    An equi-join on the customer id with the validity interval as a join
-    condition; a customer with many orders is one hot join key, which adaptive
-    execution splits on the order side.
+    The house account holds a tenth of all orders; they are joined month by month.
     """
     orders = load_orders_upsert(spark, folder).select("id", "date", "customer_id", "status",
                                                        "created_date")
     dim = shop.read(spark, folder, "customer_dim").select(
         F.col("id").alias("_cid"), "name", "email", "effective_start_date", "effective_end_date")
-    cond = ((orders["customer_id"] == dim["_cid"])
-            & (dim["effective_start_date"] <= orders["created_date"])
-            & (orders["created_date"] < dim["effective_end_date"]))
-    return orders.join(dim, cond, "left").select(
+    joined = join_valid(orders, dim, ("customer_id", "_cid"), "created_date", "effective_start_date", "effective_end_date")
+    return joined.select(
         "id", "date", "customer_id", "status", "created_date", "name", "email", "effective_start_date")
 
 
+def order_backlog_by_day(spark: SparkSession, folder: str, first_day: str = "2023-01-01",
+                         last_day: str = "2023-12-31") -> DataFrame:
+    """How many orders stood in each status at the end of every day of a period.
+
+    Each order's last status of a day is compared with the one before, which gives what
+    enters and leaves each status that day; the running sums are the backlog. Only these
+    daily numbers, not the orders, meet in one window.
+    """
+    feed = shop.typed(shop.read(spark, folder, "order_feed")).where("id is not null and updated_date is not null")
+    changes = feed.select("id", F.to_date("updated_date").alias("day"), "updated_date", normalized_text("status").alias("status"))
+    daily = latest_per_key(changes, ["id", "day"], ["updated_date", "status"]).where(F.col("day") <= F.lit(last_day).cast("date"))
+    by_order = Window.partitionBy("id").orderBy("day")  # at most a row a day
+    moves = daily.select("day", "status", F.lag(F.struct("status")).over(by_order).alias("before"))
+    entered = moves.select("day", "status", F.lit(1).alias("n"))
+    left = moves.where("before is not null").select("day", "before.status", F.lit(-1).alias("n"))
+    start = F.lit(first_day).cast("date")
+    net = entered.union(left).groupBy(F.greatest("day", start).alias("day"), "status").agg(F.sum("n").alias("n"))
+    days = F.explode(F.sequence(start, F.lit(last_day).cast("date"))).alias("day")
+    grid = net.select("status").distinct().select(days, "status", F.lit(0).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("status").orderBy("day"))
+    sums = net.union(grid).groupBy("day", "status").agg(F.sum("n").alias("n")).withColumn("orders", total)
+    return sums.where("orders > 0").select(day_bucket("day").alias("day"), "status", "orders")
+
+
 def refined_orders(orders: DataFrame) -> DataFrame:
     """One row per order id, its latest, with clean status and ``amount`` as a number (NULL if ``total`` is none)."""
     digits = F.regexp_replace("total", "[^0-9.-]", "")

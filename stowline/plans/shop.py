@@ -7,7 +7,7 @@ the tables' columns, how feed rows are typed and which delivery they belong to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,9 +84,21 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def deliveries(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """The entity's deliveries with their load time and commit instant."""
-    return (read(spark, folder, "deliveries").where(F.col("entity") == entity)
-            .select("batch_id", "kind", "file_path", "delivered_at",
-                    commit_instant("delivered_at").alias(COMMIT)))
+    return with_instants(read(spark, folder, "deliveries").where(F.col("entity") == entity)
+                         .select("batch_id", "kind", "file_path", "delivered_at"))
+
+
+def with_instants(d: DataFrame) -> DataFrame:
+    """Deliveries with the instant of their commit: the arrival time in milliseconds, or
+    the next free one if another delivery came first in the same millisecond.
+
+    The window spans all deliveries, which are one row a file.
+    """
+    order = Window.orderBy("delivered_at", "batch_id")
+    place = F.row_number().over(order)
+    ahead = d.withColumn("_ahead", F.unix_millis("delivered_at") - place)
+    free = F.max("_ahead").over(order.rowsBetween(Window.unboundedPreceding, 0)) + place
+    return ahead.withColumn(COMMIT, commit_instant(F.timestamp_millis(free))).drop("_ahead")
 
 
 def delivery_order(d: DataFrame) -> list[tuple[str, int]]:

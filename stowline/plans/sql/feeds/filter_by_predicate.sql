@@ -1,2 +1,2 @@
--- Customer rows with id > 5000 and gender 'F'.
-SELECT * FROM customer_feed WHERE id > 5000 AND gender = 'F'
+-- Customer rows with id > 700 and gender 'F'.
+SELECT * FROM customer_feed WHERE id > 700 AND gender = 'F'

@@ -178,7 +178,7 @@ def upsert_stream(spark: SparkSession, listed: DataFrame, feed: DataFrame, root:
     """
     schema, order = ((shop.CUSTOMER_TABLE, shop.CUSTOMER_ORDER) if entity == "customers"
                      else (shop.ORDER_TABLE, shop.ORDER_ORDER))
-    table = KeyedTable(spark, f"{root}/table", KeySpec("id", "date", order), schema)
+    table = KeyedTable(spark, f"{root}/table", KeySpec("id", "date", order), schema, folders=False)
     handle = DeliveryApplier(table, feed, keyed_upsert_step(table, bucket_from, pattern, f"{root}/quarantine"))
     return table, lambda: run_stream(listed, f"{root}/checkpoint", handle)
 
