@@ -25,7 +25,7 @@ def ranked(v):
     return (0,) if v is None else (1, v)
 
 
-def expected(folder, until=None):
+def expected(folder, until=None, restamp=False):
     con = duck(folder)
     cols = ["id", "name", "email", "gender", "created_date", "updated_date", "is_active",
             "effective_start_date", "effective_end_date", "date", "w_create_ts"]
@@ -49,8 +49,10 @@ def expected(folder, until=None):
         for i, (_, c) in best.items():
             act = [r for r in dim if r["id"] == i and r["is_active"]]
             differ = [r for r in act if any(r[k] != c[k] for k in TRACKED)]
-            if act and not differ:
+            if act and not differ and not restamp:
                 continue
+            if restamp:  # an equal version makes way for the new one
+                dim = [r for r in dim if not (r["id"] == i and r["is_active"] and r not in differ)]
             for r in differ:
                 r.update(is_active=False, effective_end_date=t, w_create_ts=t)
             dim.append(dict(c, is_active=True, effective_start_date=t, effective_end_date=OPEN_END,
@@ -69,3 +71,9 @@ def test_dimension_as_of_a_delivery(spark, data_root):
     got = loads.customer_dimension_as_of_delivery(spark, folder, "20230701003000000")
     rows = sorted((tuple(norm(v) for v in r) for r in got.collect()), key=repr)
     assert rows == expected(folder, until=dt.datetime(2023, 7, 1, 0, 30))
+
+
+def test_restamped_load_matches_loop(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    got = sorted((tuple(norm(v) for v in r) for r in loads.load_customers_scd2_restamped(spark, folder).collect()), key=repr)
+    assert got == expected(folder, restamp=True)

@@ -1,5 +1,6 @@
 import datetime as dt
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,3 +137,11 @@ def test_predicate_keeps_true_rows_only(spark, scratch):
     rows = [(5001, "F"), (5000, "F"), (9000, "M"), (9000, None), (None, "F"), (7000, "F")]
     spark.createDataFrame(rows, "id long, gender string").write.parquet(f"{scratch}/customer_feed.parquet")
     assert sorted(r.id for r in filter_by_predicate(spark, scratch).collect()) == [5001, 7000]
+
+
+def test_a_job_of_user_code(spark, small):
+    from stowline.plans import exports, shop
+    feed = shop.read(spark, small, "customer_feed").collect()
+    tidy = lambda t: t and t.strip(" ")
+    want = Counter((r.batch_id, r.id, tidy(r.name), tidy(r.email and r.email.lower()), r.gender, r.created_date, r.updated_date) for r in feed)
+    assert Counter(map(tuple, exports.custom_transform(spark, small).collect())) == want and want
