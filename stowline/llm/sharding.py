@@ -71,22 +71,23 @@ def assign_shards(docs: DataFrame, shards: int, by: tuple[str, ...], ties: tuple
     ones are replaced; all others are kept and shuffled once.
     """
     docs = docs.drop("shard", "slot")
-    names = docs.columns
-    placed = docs.withColumn("_curve", F.arrow_udf(_curve, "long")(F.array(*(_cell(docs, name) for name in by))))
-    order = ["_curve", *dict.fromkeys((*ties, *by))]
-    ordered = stored(placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "sharding")
-    part = F.shiftright("_at", 33)
+    curve = F.arrow_udf(_curve, "long")(F.array(*(_cell(docs, name) for name in by)))
+    keys = [F.col(f"row.{name}") for name in dict.fromkeys((*ties, *by))]
+    placed = docs.select(F.struct("*").alias("row"), curve.alias("curve"))
+    ordered = placed.repartitionByRange("curve", *keys).sortWithinPartitions("curve", *keys)
+    ordered = stored(ordered.select("row", F.monotonically_increasing_id().alias("at")), "sharding")
+    part = F.shiftright("at", 33)
     counts = sorted((r.part, r.n) for r in ordered.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect())
     before, total = [], 0
     for number, n in counts:  # one row a partition
         before.append((number, total))
         total += n
-    starts = F.broadcast(docs.sparkSession.createDataFrame(before, "_part long, _before long"))
-    rank = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1)
-    ranked = ordered.join(starts, part == F.col("_part")).withColumn("_rank", rank)
-    shard = F.expr(f"_rank * {shards} div {max(total, 1)}")
+    starts = F.broadcast(docs.sparkSession.createDataFrame(before, "part long, before long"))
+    rank = F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)
+    ranked = ordered.join(starts, part == F.col("part")).withColumn("rank", rank)
+    shard = F.expr(f"rank * {shards} div {max(total, 1)}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return ranked.withColumn("shard", shard).select(*names, F.col("shard").cast("int"), (F.col("_rank") - first).alias("slot"))
+    return ranked.withColumn("shard", shard).select("row.*", F.col("shard").cast("int"), (F.col("rank") - first).alias("slot"))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, by: tuple[str, ...], ties: tuple[str, ...] = ()) -> None:

@@ -31,7 +31,7 @@ RULES = (
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host in lower case (A-Z) and the path; both empty without ``://``."""
-    after = F.when(F.instr(url, "://") > 0, F.expr("substring(url, instr(url, '://') + 3)"))
+    after = F.when(F.instr(url, "://") > 0, F.substring(url, F.instr(url, "://") + 3, F.length(url)))
     host = F.regexp_extract(after, r"^[^/?#]*", 0)
     path = F.regexp_extract(after, r"^[^/?#]*([^?#]*)", 1)
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -87,15 +87,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     Columns already named like the new ones are replaced.
     """
     host, path = host_and_path(F.col("url"))
-    pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
+    own = pages.drop("host", "path", "rule", "verdict")
+    rows = own.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     lengths = [r[0] for r in rules.select(F.length("start")).distinct().collect()]
     starts = F.array(*(F.when(F.length("path") >= n, F.expr(f"left(path, {n})")) for n in lengths)) if lengths else F.array().cast("array<string>")
-    sites = pages.select("host", F.explode(starts).alias("start")).distinct()
+    sites = rows.select("host", F.explode(starts).alias("start")).distinct()
     sites = sites.join(rules.select("start").distinct(), "start", "left_semi")
-    by_host = _sweep(sites, _edges(rules)).groupBy(F.col("host").alias("_host")).agg(F.collect_list("rule").alias("_rules"))
-    fits = F.filter("_rules", lambda r: F.startswith(F.col("path"), r["start"]))
+    by_host = _sweep(sites, _edges(rules)).groupBy(F.col("host").alias("site")).agg(F.collect_list("rule").alias("rules"))
+    fits = F.filter("rules", lambda r: F.startswith(F.col("path"), r["start"]))
     ranked = F.transform(fits, lambda r: F.struct((F.length(r["host"]) + F.length(r["start"])).alias("size"), F.length(r["host"]).alias("own"),
                                                   F.concat(r["host"], r["start"]).alias("rule"), r["verdict"].alias("verdict")))
-    best = F.array_max(ranked)
-    judged = pages.join(by_host, F.col("host") == F.col("_host"), "left").withColumn("_best", best)
-    return judged.withColumns({"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.verdict", F.lit(default))}).drop("_host", "_rules", "_best")
+    judged = rows.join(by_host, F.col("host") == F.col("site"), "left").withColumn("best", F.array_max(ranked))
+    return judged.select("row.*", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))

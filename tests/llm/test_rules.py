@@ -6,7 +6,7 @@ from collections import Counter
 
 from corpus import frame, odd_rows
 from stowline.llm.licenses import NOTICES, PHRASES, scan_licences
-from stowline.llm.url_rules import RULES, judge_urls
+from stowline.llm.url_rules import RULES, host_and_path, judge_urls
 
 
 def plain_words(text):
@@ -42,6 +42,15 @@ def test_notices_are_found_with_words_put_in_and_left_out(spark):
     assert got[1].score == 1.0 > got[2].score > 0.7 and got[1].n_base == 0
 
 
+def test_notices_of_your_own_and_longer_runs(spark):
+    rng = random.Random(6)
+    notice = " ".join(rng.choice("any copy of this work may be used for free by all who name its author".split()) for _ in range(150))
+    own = spark.createDataFrame([("own", notice), ("short", "a b")], "label string, text string")
+    rows = [(1, "Preface. " + notice.title() + " The end."), (2, " ".join(sorted(notice.split()))), (3, "the MIT License"), (4, None)]
+    got = {r.doc_id: (r.labels, r.n_base) for r in scan_licences(frame(spark, rows), own, run=4).collect()}
+    assert got == {1: ("own", 0), 2: ("", 0), 3: ("mit", 1), 4: ("", 0)}
+
+
 def test_no_documents_no_findings(spark):
     assert scan_licences(frame(spark, odd_rows()).limit(0)).count() == 0
 
@@ -81,5 +90,13 @@ def test_verdicts_of_deeply_nested_rules(spark):
     assert judged(spark, urls[:9], [("block", "a", "/")]) == {i: plain_verdict(u, [("block", "a", "/")]) for i, u in enumerate(urls[:9])}
 
 
+def test_columns_keep_their_values_and_any_column_can_be_split(spark):
+    pages = spark.createDataFrame([(1, "http://com/", "p", "q")], "page_id long, url string, _host string, best string")
+    rules = spark.createDataFrame(RULES, "verdict string, host string, start string")
+    assert judge_urls(pages, rules).select("_host", "best", "host").first() == ("p", "q", "com")
+    link = spark.createDataFrame([("x", "http://A.b/c")], "url string, link string")
+    assert link.select(*host_and_path(link["link"])).first() == ("a.b", "/c")
+
+
 def test_no_pages_no_verdicts(spark):
     assert judged(spark, [], RULES) == {}

@@ -1,8 +1,13 @@
 """Shards: equal counts, gapless slots, and files that filters can skip."""
 
+import zlib
+from collections import Counter
+
 import numpy as np
+import pytest
 
 from corpus import frame, odd_rows
+from stowline.llm import queries
 from stowline.llm.sharding import assign_shards, hilbert_index, write_shards
 
 
@@ -29,6 +34,26 @@ def test_shards_hold_equal_counts_without_gaps(spark):
     assert len(assign_shards(docs.limit(3), 7, by=("doc_id",)).collect()) == 3
 
 
+def test_columns_keep_their_values(spark):
+    rows = [(i, f"at{i}", -i) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, _at string, curve long")
+    assert sorted(tuple(r)[:3] for r in assign_shards(docs, 4, by=("doc_id",)).collect()) == rows
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_query_keeps_its_laws(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").collect()
+    got = queries.document_shards(spark, folder).collect()
+    want = Counter((r.doc_id, len((r.text or "").encode()) + 16, zlib.crc32((r.text or "").encode())) for r in docs)
+    assert Counter((r.doc_id, r["size"], r.text_crc32) for r in got) == want
+    slots = {}
+    for r in got:
+        slots.setdefault(r.shard, []).append(r.slot)
+    counts = [len(slots.get(n, ())) for n in range(40)]
+    assert max(counts) - min(counts) <= 1 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_written_shards_span_few_values(spark, scratch):
     rows = [(i, i % 32, i // 32 % 32) for i in range(4096)]
     write_shards(spark.createDataFrame(rows, "doc_id long, a int, b int").repartition(4), scratch, 16, by=("a", "b"))
