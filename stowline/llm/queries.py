@@ -48,10 +48,10 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands word for word in the benchmark."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    found = docs.select("doc_id", overlap.overlap(_table(spark, folder, "benchmark")).alias("o"))
-    return found.select("doc_id", "o.n_words", "o.n_hit", F.size("o.items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("o.items", ","), 256).alias("items_sha256"), (F.col("o.n_hit") > 0).alias("contaminated"),
-                        F.col("o.longest").alias("longest_passage"))
+    found = overlap.overlap(docs, _table(spark, folder, "benchmark")).select("document.doc_id", "shared.*")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.coalesce("longest.length", F.lit(0)).alias("longest_passage"), F.col("longest.start").alias("longest_start"), F.col("longest.item").alias("longest_item"))
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
