@@ -4,7 +4,9 @@ Two words are alike as far as they share letters in the same order: every three
 letters that follow one another within a short span count, and the more they are
 stretched the less. "idxiot" and "i.d.i.o.t" therefore stay close to "idiot". A
 support vector machine over that kernel, approximated with a few landmark words
-(Nyström), rates each word of a text; the few worst and their number rate the document.
+(Nyström), learns from the sentences of labelled texts: a sentence is as toxic as its
+worst word. It then rates each word of a text; the few worst and their number rate the
+document.
 
 The kernel's features are few enough to number, so the fitted machine folds into one
 table of weights and a word is rated by looking its letter triples up. Distinct words
@@ -14,7 +16,6 @@ are rated once for each batch. Letters spelled out with spaces are read as a wor
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,67 +116,94 @@ class WordMachine:
         return 1 / (1 + np.exp(-self.marks(texts) @ self.weights))
 
 
-def _telling_words(texts: list[str], toxic: np.ndarray) -> tuple[list[str], list[str]]:
-    """Words that set toxic sentences apart, and the words of clean ones, most frequent first.
-
-    A word counts as often as it stands in different sentences, or in different
-    documents if those are fewer: copies of one document do not make a word telling.
-    """
-    documents, sentences, seen = (Counter(), Counter()), (Counter(), Counter()), set()
-    for text, label in zip(texts, toxic.tolist()):
-        met: set[str] = set()
-        for sentence in re.split(r"[.\n!?]+\s", text):
-            own = {"".join(re.findall(r"[^\W\d_]+", w)) for w in sentence.lower().split()}
-            met |= own
-            if sentence not in seen:
+def _labelled_sentences(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """All words of more than two letters; then, for every word of every distinct sentence, its number, the sentence and its text."""
+    vocabulary: dict[str, int] = {}
+    seen: set[str] = set()
+    rows: list[tuple[int, int, int]] = []
+    for text, whole in enumerate(texts):
+        for sentence in re.split(r"[.\n!?]+\s", whole):
+            if sentence not in seen:  # copies of a text say nothing new
                 seen.add(sentence)
-                sentences[label].update(own)
-        documents[label].update(met)
-    counts = [{w: min(n, sentences[k][w]) for w, n in documents[k].items() if len(w) > 2} for k in (0, 1)]
-    base = max(int(toxic.sum()), 1) / max(int((~toxic).sum()), 1)
-    bad = {w: n for w, n in counts[1].items() if n >= 4 and n > 8 * base * (counts[0].get(w, 0) + 0.5)}
-    clean = [w for w, n in sorted(counts[0].items(), key=lambda x: (-x[1], x[0])) if w not in bad]
-    return sorted(bad, key=lambda w: (-bad[w], w))[:200], clean
+                own = {"".join(re.findall(r"[^\W\d_]+", w)) for w in sentence.lower().split()}
+                rows += [(vocabulary.setdefault(w, len(vocabulary)), len(seen), text) for w in sorted(own) if len(w) > 2]
+    return list(vocabulary), *np.array(rows, np.int64).reshape(-1, 3).T
+
+
+def _telling(word: np.ndarray, text: np.ndarray, toxic: np.ndarray, n: int) -> np.ndarray:
+    """How far each of ``n`` words is more frequent in toxic texts than chance allows, in standard deviations."""
+    pairs = np.unique(np.stack([text, word], axis=1), axis=0)
+    bad = toxic[pairs[:, 0]]
+    clean_share, bad_share = (np.bincount(pairs[bad == k, 1], minlength=n) / (toxic == k).sum() for k in (False, True))
+    share = np.bincount(pairs[:, 1], minlength=n) / len(toxic)
+    return (bad_share - clean_share) * np.sqrt(toxic.sum() / np.maximum(share * (1 - share), 1e-9))
 
 
-def _features(words: list[str], tables: np.ndarray, root: np.ndarray) -> np.ndarray:
-    return np.column_stack([rate_words(pa.array(words), tables).T @ root, np.ones(len(words))])
+def _worst(rating: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The place of each group's highest rating."""
+    order = np.lexsort((-rating, group))
+    return order[np.unique(group[order], return_index=True)[1]]
 
 
-def _boundary(positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-    """A support vector machine with squared hinge loss; both sides weigh alike."""
-    features = np.concatenate([positive, negative])
-    sign = np.repeat([1.0, -1.0], [len(positive), len(negative)])
-    share = np.repeat([len(features) / 2 / len(positive), len(features) / 2 / len(negative)], [len(positive), len(negative)])
+def _boundary(features: np.ndarray, sign: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """A support vector machine with squared hinge loss over sentences that weigh ``share``."""
     weights = np.zeros(features.shape[1])
-    for _ in range(30):  # least squares over the words inside the margin
+    for _ in range(30):  # least squares over the sentences inside the margin
         inside = sign * (features @ weights) < 1
         own = features[inside] * share[inside, None]
         weights = np.linalg.solve(own.T @ features[inside] + 0.1 * np.eye(len(weights)), own.T @ sign[inside])
     return weights
 
 
-def fit(texts: list[str], labels: list[int], landmarks: int = 240) -> WordMachine:
-    """A machine from whole texts and their labels (1: toxic)."""
+def fit(texts: list[str], labels: list[int], landmarks: int = 240, rounds: int = 5) -> WordMachine:
+    """A machine from whole texts and their labels (1: toxic).
+
+    It learns from sentences, each seen through its worst word. Of a toxic text, the
+    sentences count whose words tell most; of clean texts, in each of ``rounds``, the
+    worst sentence of each and all that the machine still takes for toxic.
+    """
     toxic = np.array(labels, bool)
-    bad, clean = _telling_words(texts, toxic)
-    if not bad or not clean:
+    words, word, sentence, text = _labelled_sentences(texts)
+    bad = toxic[text]
+    if not bad.any() or bad.all():
         return WordMachine(np.zeros(TABLE), -1.0, np.array([0, 0, 0, 0, -3.0]))
-    chosen = bad[:landmarks // 2] + clean[::max(1, len(clean) // (landmarks // 2))][:landmarks // 2]
-    tables = _landmark_tables(chosen)
+    rating = _telling(word, text, toxic, len(words))
+    half = landmarks // 2
+    first = np.argsort(-rating, kind="stable")[:half]
+    common = np.argsort(-np.bincount(word[~bad], minlength=len(words)), kind="stable")
+    common = common[~np.isin(common, first)]
+    tables = _landmark_tables([words[i] for i in [*first, *common[::max(1, len(common) // half)][:half]]])
     # Nyström: features whose products are the kernel on the landmarks.
     values, vectors = np.linalg.eigh((tables @ tables.T).astype(float))
     root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    stretched = [w[:i] + extra + w[i:] for w in bad for i in range(1, len(w)) for extra in "xe"]
-    positive, everyday = _features(bad + stretched, tables, root), pa.array(clean)
-    near = rate_words(everyday, _landmark_tables(bad).max(axis=0)[None])[0]
-    negative = _features(clean[:1000], tables, root)
-    for _ in range(4):  # each time with the clean words that came closest to the bad side
-        closest = np.argsort(-near, kind="stable")[:2500]
-        negative = np.concatenate([negative, _features([clean[i] for i in closest], tables, root)])
-        weights = _boundary(positive, negative)
+
+    def features(some: list[str]) -> np.ndarray:
+        return np.column_stack([rate_words(pa.array(some, pa.string()), tables).T @ root, np.ones(len(some))])
+
+    telling = np.where(bad, rating[word], 0)
+    most = np.zeros(len(texts))
+    np.maximum.at(most, text, telling)
+    chosen = _worst(telling, sentence)
+    chosen = chosen[bad[chosen] & (telling[chosen] >= most[text[chosen]] / 2)]
+    weight = np.bincount(word[chosen])
+    insults = [(words[i], weight[i]) for i in np.flatnonzero(weight)]
+    stretched = [(w[:i] + extra + w[i:], n / 2 / (len(w) - 1)) for w, n in insults for i in range(1, len(w)) for extra in "xe"]
+    positive = features([w for w, _ in insults + stretched])
+    share = np.array([n for _, n in insults + stretched])
+    clean, everyday = np.flatnonzero(~bad), pa.array(words)
+    met, known, negative = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, positive.shape[1]))
+    for _ in range(rounds):
+        now = rating[word[clean]]
+        worst = _worst(now, sentence[clean])
+        wrong = worst[now[worst] > 0] if len(known) else worst[:0]
+        met = np.union1d(met, clean[np.union1d(_worst(now, text[clean]), wrong)])
+        new = np.setdiff1d(word[met], known)
+        known, negative = np.concatenate([known, new]), np.concatenate([negative, features([words[i] for i in new])])
+        times = np.bincount(word[met], minlength=len(words))[known]
+        both = np.concatenate([share / share.sum(), times / times.sum()]) * 5000  # both sides weigh alike
+        weights = _boundary(np.concatenate([positive, negative]), np.repeat([1.0, -1.0], [len(positive), len(negative)]), both)
         machine = WordMachine((root @ weights[:-1]) @ tables, float(weights[-1]), np.zeros(5))
-        near = machine.rate(everyday)
+        rating = machine.rate(everyday)
     marks = machine.marks(pa.array(texts))
     step = 4 / np.linalg.eigvalsh(marks.T @ marks)[-1]
     for _ in range(3000):  # logistic regression in which no bad word can speak for a text
