@@ -9,7 +9,7 @@ import xxhash
 
 from corpus import frame, odd_rows
 from stowline.llm.exact import DigestCollisionError, drop_exact_duplicates, exact_duplicates
-from stowline.llm import exact
+from stowline.llm import exact, queries
 from stowline.llm.simhash import drop_near_duplicates, near_duplicates
 
 
@@ -137,3 +137,19 @@ def test_different_texts_under_one_digest_stop_the_job(spark):
         patch.setattr(exact.F, "sha2", lambda column, bits: F.lit("same"))
         with pytest.raises(DigestCollisionError):
             exact._compare(frame(spark, [(1, "a"), (2, "b")]), groups.withColumn("digest", F.lit("same")))
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_queries_equal_plain_comparisons(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
+    prints = [plain_fingerprint(t) for _, t in rows]
+    roots = plain_components(set(prints), 4)
+    texts = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for _, t in rows]
+    group, first, sizes = {}, {}, Counter(texts)
+    for (i, _), p, t in zip(rows, prints, texts):
+        group[roots[p]], first[t] = min(i, group.get(roots[p], i)), min(i, first.get(t, i))
+    near = Counter((i, f"{p:016x}", group[roots[p]]) for (i, _), p in zip(rows, prints))
+    assert Counter(map(tuple, queries.near_duplicates(spark, folder).collect())) == near
+    same = Counter((i, first[t], sizes[t], i == first[t], hashlib.sha256(t.encode()).hexdigest()) for (i, _), t in zip(rows, texts))
+    assert Counter(map(tuple, queries.exact_duplicates(spark, folder).collect())) == same

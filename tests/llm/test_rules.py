@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from corpus import frame, odd_rows
+from stowline.llm import queries
 from stowline.llm.licenses import NOTICES, PHRASES, scan_licences
 from stowline.llm.url_rules import RULES, host_and_path, judge_urls
 
@@ -100,3 +103,14 @@ def test_columns_keep_their_values_and_any_column_can_be_split(spark):
 
 def test_no_pages_no_verdicts(spark):
     assert judged(spark, [], RULES) == {}
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_queries_equal_plain_scans(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    got = queries.licence_notices(spark, folder).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in got) == Counter((i, *plain_phrases(t)) for i, t in docs)
+    assert all(0 <= r.score <= 1 and set(r.base_labels.split(",")) <= {*r.labels.split(","), ""} for r in got)
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url").collect()
+    assert Counter(map(tuple, queries.url_verdicts(spark, folder).collect())) == Counter((i, *plain_verdict(u, RULES)) for i, u in pages)

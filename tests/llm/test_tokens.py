@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus import frame, odd_rows
-from stowline.llm import tokens
+from stowline.llm import queries, tokens
 from stowline.llm.packing import cut_documents, pack, plan_sequences
 from stowline.llm.queries import word_tokenizer
 from stowline.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
@@ -126,3 +127,23 @@ def test_checksum_matches_python(spark, vocabulary):
     from pyspark.sql import functions as F
     row = cut_documents(frame(spark, [(1, "red tree")]), vocabulary).select(F.crc32("ids").alias("c")).first()
     assert row.c == zlib.crc32(np.array([*plain_ids(vocabulary, "red tree"), 1], "<u4").tobytes())
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_queries_equal_the_tokenizer(spark, data_root, vocabulary, tables):
+    folder = os.path.join(data_root, tables)
+    docs = sorted(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect(), key=lambda r: r.doc_id)
+    encoder = Tokenizer.from_str(vocabulary)
+    ids = [np.array([*encoder.encode(r.text or "", add_special_tokens=False).ids, 1], "<u4") for r in docs]
+    starts = np.cumsum([0, *map(len, ids)])
+    want = Counter((r.doc_id, int(at), len(own), zlib.crc32(own.tobytes())) for r, at, own in zip(docs, starts, ids))
+    assert Counter(map(tuple, queries.stored_token_ids(spark, folder).collect())) == want
+    cut = Counter((r.doc_id, at // 4096, at, len(own[at:at + 4096]), zlib.crc32(own[at:at + 4096].tobytes()))
+                  for r, own in zip(docs, ids) for at in range(0, len(own), 4096))
+    got = queries.packed_pieces(spark, folder).collect()
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got) == cut
+    ends = Counter()
+    for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert max(ends.values()) <= 4096 and len(ends) <= 1.01 * starts[-1] / 4096 + 1
