@@ -16,6 +16,7 @@ are rated once for each batch. Letters spelled out with spaces are read as a wor
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -120,14 +121,16 @@ def _labelled_sentences(texts: list[str]) -> tuple[list[str], np.ndarray, np.nda
     """All words of more than two letters; then, for every word of every distinct sentence, its number, the sentence and its text."""
     vocabulary: dict[str, int] = {}
     seen: set[str] = set()
-    rows: list[tuple[int, int, int]] = []
+    rows = array("q")
     for text, whole in enumerate(texts):
         for sentence in re.split(r"[.\n!?]+\s", whole):
             if sentence not in seen:  # copies of a text say nothing new
                 seen.add(sentence)
                 own = {"".join(re.findall(r"[^\W\d_]+", w)) for w in sentence.lower().split()}
-                rows += [(vocabulary.setdefault(w, len(vocabulary)), len(seen), text) for w in sorted(own) if len(w) > 2]
-    return list(vocabulary), *np.array(rows, np.int64).reshape(-1, 3).T
+                for w in sorted(own):
+                    if len(w) > 2:
+                        rows.extend((vocabulary.setdefault(w, len(vocabulary)), len(seen), text))
+    return list(vocabulary), *np.frombuffer(rows, np.int64).reshape(-1, 3).T
 
 
 def _telling(word: np.ndarray, text: np.ndarray, toxic: np.ndarray, n: int) -> np.ndarray:
@@ -204,7 +207,7 @@ def fit(texts: list[str], labels: list[int], landmarks: int = 240, rounds: int =
         weights = _boundary(np.concatenate([positive, negative]), np.repeat([1.0, -1.0], [len(positive), len(negative)]), both)
         machine = WordMachine((root @ weights[:-1]) @ tables, float(weights[-1]), np.zeros(5))
         rating = machine.rate(everyday)
-    marks = machine.marks(pa.array(texts))
+    marks = np.concatenate([machine.marks(pa.array(texts[i:i + 500])) for i in range(0, len(texts), 500)])
     step = 4 / np.linalg.eigvalsh(marks.T @ marks)[-1]
     for _ in range(3000):  # logistic regression in which no bad word can speak for a text
         chance = 1 / (1 + np.exp(-marks @ machine.weights))
