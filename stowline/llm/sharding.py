@@ -91,6 +91,6 @@ def assign_shards(docs: DataFrame, shards: int, by: tuple[str, ...], ties: tuple
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, by: tuple[str, ...], ties: tuple[str, ...] = ()) -> None:
-    """Writes ``docs`` to ``path`` with one folder and file for each shard, in slot order."""
+    """Writes ``docs`` to ``path`` with one folder for each shard. Large shards have several files, each a run of slots."""
     placed = assign_shards(docs, shards, by, ties)
-    placed.repartition(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -47,19 +47,17 @@ def _edges(rules: DataFrame) -> DataFrame:
     """Where each rule's interval begins and ends, and which rule is active from there on."""
     own = (rules.groupBy("start", "host").agg(F.min("verdict").alias("verdict")).withColumn("low", _key(F.col("host")))
            .withColumn("rule", F.struct("start", "host", "verdict")))
+    # The stack: the rule around one has the longest key that begins its own.
+    labels = F.reverse(F.split("host", r"\."))
+    shorter = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda n: F.concat(F.array_join(F.slice(labels, 1, n), "."), F.lit(".")))
+    around = (own.where(F.size(labels) > 1).select("start", "low", F.explode(shorter).alias("around"))
+              .join(own.select("start", F.col("low").alias("around"), F.col("rule").alias("outer")), ["start", "around"])
+              .groupBy("start", "low").agg(F.max_by("outer", F.length("around")).alias("outer")))
+    nested = own.join(around, ["start", "low"], "left")
     # A slash follows the dot in order, so this lies right after all keys that begin with ``low``.
-    own = own.withColumn("high", F.expr("concat(substring(low, 1, length(low) - 1), '/')"))
-    ends = own.select("start", F.col("low").alias("key"), F.lit(1).alias("step"), "low", "high", "rule").union(
-        own.select("start", F.col("high").alias("key"), F.lit(-1).alias("step"), "low", "high", "rule"))
-    depth = F.sum("step").over(Window.partitionBy("start").orderBy("key"))
-    opened = ends.withColumn("depth", depth).where("step = 1")
-    # The stack: the rule around one is the last that was opened one level higher.
-    levels = opened.select("start", "low", "high", "rule", "depth", F.lit(True).alias("opens")).union(
-        opened.select("start", "low", "high", "rule", F.col("depth") - 1, F.lit(False)))
-    outer = F.last(F.when(F.col("opens"), F.col("rule")), ignorenulls=True).over(Window.partitionBy("start", "depth").orderBy("low"))
-    nested = levels.withColumn("outer", outer).where("not opens")
+    high = F.expr("concat(substring(low, 1, length(low) - 1), '/')")
     return nested.select("start", F.col("low").alias("key"), F.struct("start", "rule").alias("active")).union(
-        nested.select("start", F.col("high").alias("key"), F.struct("start", F.col("outer").alias("rule")).alias("active")))
+        nested.select("start", high.alias("key"), F.struct("start", F.col("outer").alias("rule")).alias("active")))
 
 
 def _sweep(sites: DataFrame, edges: DataFrame) -> DataFrame:
