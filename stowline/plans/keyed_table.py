@@ -28,6 +28,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,9 +183,10 @@ class KeyedTable:
         if live:
             # A missing data folder is an error here: its commits are on record.
             df = self.spark.read.schema(self._file_schema()).parquet(self.data_path)
-            # The plain range reaches the scan; the exact pairs follow.
+            # The plain range reaches the scan; the exact pairs follow in a join, whose plan does not grow with them.
             df = df.where(F.col(COMMIT).between(live[0].instant, live[-1].instant))
-            df = df.where(F.concat_ws("/", COMMIT, WRITE).isin([f"{c.instant}/{c.write}" for c in live]))
+            pairs = pa.table({COMMIT: [c.instant for c in live], WRITE: [c.write for c in live]})
+            df = df.join(self.spark.createDataFrame(pairs), [COMMIT, WRITE], "left_semi")
             parts.append(self._pruned(df, F.col(PART) if self.folders else self.spec.partition_value(), partitions, partition_range))
         if base_until is not None:
             df = self.base.where(F.col(COMMIT) <= min(base_until, as_of or base_until))

@@ -134,3 +134,14 @@ def test_keyed_table_as_source_and_sink_of_a_job(spark, scratch):
     assert rows(KeyedSource(target).read(spark)) == [("005", 1, "d", "a")]
     with pytest.raises(ValueError):
         KeyedSink(target, "006", "drop")
+
+
+def test_plans_do_not_grow_with_the_number_of_commits(spark, scratch):
+    def plan(commits):
+        t = table(spark, scratch)
+        log = keyed.tag(batch(spark, [(1, "d", "a")]), keyed.UPSERT, "001")
+        t.commit_many(log, [(f"{n:03}", n) for n in range(1, commits + 1)], "upsert")
+        assert rows(t.snapshot()) == [("001", 1, "d", "a")]
+        return t.log()._jdf.queryExecution().optimizedPlan().toString()
+    few, many = plan(2), plan(400)
+    assert "LocalRelation" in many and len(many) < len(few) + 100
