@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.columns import OPEN_END, day_bucket, same_values, ts_literal
+from stowline.operators.dedup import latest_per_key
 
 ACTIVE = "is_active"
 START = "effective_start_date"
@@ -36,107 +37,65 @@ STAMP = "w_create_ts"
 LOAD_TS = "_load_ts"
 
 
-def _same(tracked: Sequence[str], left: str, right: str) -> Column:
-    return same_values([F.col(f"{left}.{c}") for c in tracked],
-                       [F.col(f"{right}.{c}") for c in tracked])
+def apply_loads(active: DataFrame, candidates: DataFrame, key: str, tracked: Sequence[str],
+                restamp: bool = False, bucket_from: str = "updated_date") -> DataFrame:
+    """The rows that loads write to a dimension, with their operation (``_op``) and load time (``_load_ts``).
+
+    ``candidates`` holds one row per key and load with its ``_load_ts``, ``active`` the
+    versions active before them. A version that differs is closed and a new one opens; an
+    equal one stays as it is. With ``restamp`` every load opens a new version, which takes
+    the place of an equal one.
+
+    Candidates are shuffled once, by key: all later steps use the same order.
+    """
+    cols, at = active.columns, F.col(LOAD_TS)
+    by_key = Window.partitionBy(key).orderBy(LOAD_TS)
+    state = F.struct(*tracked)
+    needed = {*cols, *tracked, bucket_from, LOAD_TS} & set(candidates.columns)
+    rows = candidates.select(*sorted(needed)).withColumns(
+        {"_first": F.row_number().over(by_key) == 1, "_equal": state.eqNullSafe(F.lag(state).over(by_key))})
+    if not restamp:  # a load that repeats the one before it does nothing
+        rows = rows.where("_first or not _equal")
+    rows = rows.withColumn("_next", F.lead(F.struct(LOAD_TS, "_equal")).over(by_key))
+    # A key has few active versions.
+    held = active.groupBy(F.col(key).alias("_key")).agg(F.collect_list(F.struct(*cols)).alias("_held"))
+    rows = rows.join(held, (F.col(key) == F.col("_key")) & F.col("_first"), "left")
+
+    def version(values: dict[str, Column], op: Column, when: Column) -> Column:
+        return F.struct(*[values[c].alias(c) for c in cols], when.alias(LOAD_TS), op.alias("_op"))
+
+    def ended(values: dict[str, Column], equal: Column, when: Column) -> Column:
+        closed = {ACTIVE: F.lit(False), END: when, STAMP: when}
+        return F.when(when.isNotNull(), version(values | closed, F.when(equal, "delete").otherwise("upsert"), when))
+
+    def same(a: Column) -> Column:
+        return same_values([a[c] for c in tracked], [F.col(c) for c in tracked])
+
+    def held_ended(a: Column) -> Column:
+        when = at if restamp else F.when(same(a), F.col("_next")[LOAD_TS]).otherwise(at)
+        return ended({c: a[c] for c in cols}, same(a) & F.lit(restamp), when)
+
+    new = {ACTIVE: F.lit(True), START: at, END: ts_literal(OPEN_END), "date": day_bucket(bucket_from), STAMP: at}
+    opened = {c: new[c] if c in new else F.col(c) for c in cols}
+    opens = F.lit(restamp) | ~F.col("_first") | F.coalesce(F.exists("_held", lambda a: ~same(a)), F.lit(True))
+    events = F.array(F.when(opens, version(opened, F.lit("upsert"), at)),
+                     F.when(opens, ended(opened, F.col("_next")["_equal"], F.col("_next")[LOAD_TS])))
+    earlier = F.when(F.col("_held").isNotNull(), F.transform("_held", held_ended)).otherwise(F.array())
+    return rows.select(F.explode(F.concat(events, earlier)).alias("_row")).where("_row is not null").select("_row.*")
 
 
 def replay(dim: DataFrame, candidates: DataFrame, key: str, tracked: Sequence[str],
-           bucket_from: str = "updated_date") -> tuple[DataFrame, DataFrame]:
+           bucket_from: str = "updated_date", restamp: bool = False) -> tuple[DataFrame, DataFrame]:
     """Apply every load in ``candidates`` to ``dim``, in order of load time.
 
     ``candidates`` holds at most one row per key and load: ``key``, the business
     columns and ``_load_ts``. Returns ``(dimension, writes)``: the dimension after
-    the last load, and the rows each load writes (opened and closed versions),
-    each tagged with the ``_load_ts`` of the load that writes it.
-    """
-    cols = dim.columns
-    business = [c for c in cols if c not in (ACTIVE, START, END, "date", STAMP)]
-    tracked = list(tracked)
-
-    # Each key's loads in order; the previous load's candidate decides openings.
-    by_key = Window.partitionBy(key).orderBy(LOAD_TS)
-    cand = candidates.select(key, *[c for c in business if c != key], LOAD_TS)
-    prev = F.struct(*[F.lag(c).over(by_key).alias(c) for c in tracked])
-    cand = cand.withColumns({"_seq": F.row_number().over(by_key), "_prev": prev})
-
-    active = dim.where(F.col(ACTIVE))
-    first = cand.where(F.col("_seq") == 1)
-
-    # A version active before the loads closes at the first load that differs from it.
-    pairs = active.alias("a").join(cand.alias("c"), F.col(f"a.{key}") == F.col(f"c.{key}"))
-    closes_at = (pairs.where(~_same(tracked, "a", "c"))
-                      .groupBy(*[F.col(f"a.{c}") for c in cols])
-                      .agg(F.min(f"c.{LOAD_TS}").alias("_close")))
-    closed_initial = closes_at.select(
-        *[c for c in cols if c not in (ACTIVE, END, STAMP)],
-        F.lit(False).alias(ACTIVE), F.col("_close").alias(END), F.col("_close").alias(STAMP),
-    ).select(*cols)
-
-    # The first load opens a version unless the key has active versions all equal to it.
-    first_state = (first.alias("c").join(active.alias("a"), F.col(f"a.{key}") == F.col(f"c.{key}"), "left")
-                        .groupBy(F.col(f"c.{key}").alias(key))
-                        .agg(F.max(F.when(F.col(f"a.{key}").isNull(), True)
-                                    .otherwise(~_same(tracked, "a", "c"))).alias("_opens")))
-    cand = cand.join(first_state.withColumnRenamed(key, "_fk"),
-                     (F.col("_seq") == 1) & (F.col(key) == F.col("_fk")), "left")
-    later_opens = ~same_values([F.col(c) for c in tracked], [F.col(f"_prev.{c}") for c in tracked])
-    opens = F.when(F.col("_seq") == 1, F.col("_opens")).otherwise(later_opens)
-    opened = cand.where(opens)
-
-    # A version opened by a load closes at the key's next opening.
-    nxt = F.lead(LOAD_TS).over(Window.partitionBy(key).orderBy(LOAD_TS))
-    opened = opened.withColumn("_close", nxt)
-    new_final = opened.select(
-        *[F.col(c) for c in business],
-        F.col("_close").isNull().alias(ACTIVE),
-        F.col(LOAD_TS).alias(START),
-        F.coalesce(F.col("_close"), ts_literal(OPEN_END)).alias(END),
-        day_bucket(bucket_from).alias("date"),
-        F.coalesce(F.col("_close"), F.col(LOAD_TS)).alias(STAMP),
-    )
-
-    # Versions untouched by the loads stay as they are.
-    untouched = dim.join(closes_at.select(*[F.col(c) for c in (key, START)]).withColumn("_hit", F.lit(1)),
-                         [key, START], "left").where(F.col("_hit").isNull()).drop("_hit")
-    dimension = untouched.unionByName(closed_initial).unionByName(new_final)
-
-    # What each load writes: openings as active rows, closings as closed rows.
-    open_writes = new_final.withColumns({
-        ACTIVE: F.lit(True), END: ts_literal(OPEN_END), STAMP: F.col(START), LOAD_TS: F.col(START)})
-    close_writes = (new_final.where(~F.col(ACTIVE)).unionByName(closed_initial)
-                              .withColumn(LOAD_TS, F.col(END)))
-    writes = open_writes.unionByName(close_writes)
-    return dimension.select(*cols), writes.select(*cols, LOAD_TS)
-
-
-def apply_load(active: DataFrame, candidates: DataFrame, key: str, tracked: Sequence[str], load_ts: Column,
-               restamp: bool = False, bucket_from: str = "updated_date") -> DataFrame:
-    """The rows that one load writes to a dimension, with their operation (``_op``).
-
-    ``candidates`` holds one row per key, ``active`` the active versions. A version that
-    differs is closed and a new one opens; an equal one stays as it is. With
-    ``restamp`` a new version always opens and takes the place of an equal one. Both
-    inputs are read once.
+    the last load, and the rows each load writes, as ``apply_loads`` gives them.
     """
-    cols = active.columns
-    pairs = candidates.alias("c").join(active.alias("a"), F.col(f"a.{key}") == F.col(f"c.{key}"), "left")
-    held = F.col(f"a.{key}").isNotNull()
-    rows = pairs.select(F.struct("c.*").alias("c"), F.struct("a.*").alias("a"), held.alias("held"),
-                        (~held | ~_same(tracked, "a", "c")).alias("changed"))
-    of_key = Window.partitionBy(f"c.{key}")  # a key has few active versions
-    rows = rows.withColumns({"opens": F.max("changed").over(of_key) | F.lit(restamp),
-                             "n": F.row_number().over(of_key.orderBy(f"a.{START}"))})
-
-    def written(op: str, side: str, new: dict[str, Column]) -> Column:
-        return F.struct(*[(new[c] if c in new else F.col(f"{side}.{c}")).alias(c) for c in cols], F.lit(op).alias("_op"))
-
-    opened = written("upsert", "c", {ACTIVE: F.lit(True), START: load_ts, END: ts_literal(OPEN_END),
-                                     "date": day_bucket(f"c.{bucket_from}"), STAMP: load_ts})
-    closed = written("upsert", "a", {ACTIVE: F.lit(False), END: load_ts, STAMP: load_ts})
-    events = F.array(F.when(F.col("opens") & (F.col("n") == 1), opened), F.when(F.col("held") & F.col("changed"), closed),
-                     F.when(~F.col("changed") & F.lit(restamp), written("delete", "a", {})))
-    return rows.select(F.inline(F.filter(events, lambda e: e.isNotNull())))
+    writes = apply_loads(dim.where(F.col(ACTIVE)), candidates, key, tracked, restamp, bucket_from)
+    last = latest_per_key(writes, [key, START], [LOAD_TS]).where(F.col("_op") != "delete")
+    untouched = dim.join(writes.select(key, START).distinct(), [key, START], "left_anti")
+    return untouched.select(*dim.columns).unionByName(last.select(*dim.columns)), writes
 
 
 def changed_rows(stored: DataFrame, extract: DataFrame, columns: Sequence[str],

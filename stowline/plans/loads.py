@@ -8,8 +8,8 @@ order. Because a later
 commit supersedes earlier rows of an identity, the table then reads exactly as
 after loading the deliveries one at a time, and every intermediate state stays
 readable as of its instant. The type 2 loads work out the changes of all deliveries in
-one pass and write them the same way. ``resume_customer_upsert`` writes one delivery at
-a time, for feeds that arrive over time.
+one pass and write them the same way. ``resume_customer_upsert`` writes a few deliveries
+at a time, so that a stopped run has little to repeat.
 """
 
 from __future__ import annotations
@@ -37,10 +37,10 @@ from stowline.operators.keyed import COMMIT, OP, UPSERT, KeySpec
 from stowline.operators.scd2 import LOAD_TS, replay
 from stowline.plans import shop
 from stowline.plans.ingestion import IngestionJob, MeasuredJob, Outcome
-from stowline.plans.keyed_table import KeyedSink, KeyedSource, KeyedTable
+from stowline.plans.keyed_table import KeyedSink, KeyedSource, KeyedTable, in_parts
 from stowline.session import work_folder
 from stowline.sources.files import FileSource
-from stowline.streaming.deliveries import DIMENSION_SPEC, DeliveryApplier, dimension_log, scd2_step
+from stowline.streaming.deliveries import DIMENSION_SPEC, dimension_log
 
 CUSTOMER_UPSERT = KeySpec("id", "date", shop.CUSTOMER_ORDER)
 ORDER_UPSERT = KeySpec("id", "date", shop.ORDER_ORDER)
@@ -141,28 +141,21 @@ def resume_upsert(spark: SparkSession, folder: str, path: str,
                   stop_after: int | None = None) -> KeyedTable:
     """Load customer deliveries one commit each, skipping those already committed.
 
-    A delivery is committed when its record exists; a run that stopped during a
-    write left no record, so its rows stay invisible and the delivery is written
-    again from the start. ``stop_after`` ends the run after that many new commits.
+    Waiting deliveries are written in a few jobs, one after another. A delivery is
+    committed when its record exists; a run that stopped during a write left no record,
+    so that write's rows stay invisible and its deliveries are written again from the start. ``stop_after`` ends the run after that many new commits.
     """
     table = KeyedTable(spark, path, CUSTOMER_UPSERT, shop.CUSTOMER_TABLE, folders=False)
-    run = uuid.uuid4().hex
     done = table.committed_batches()
     d = shop.deliveries(spark, folder, "customers")
     feed = shop.read(spark, folder, "customer_feed")
-    made = 0
-    for instant, batch_id in shop.delivery_order(d):
-        if batch_id in done:
-            continue
-        if stop_after is not None and made >= stop_after:
-            break
-        raw = feed.where(F.col("batch_id") == batch_id)
-        good, bad = _split_raw(raw, shop.reject_reason())
-        bad.write.parquet(f"{path}/_quarantine/batch_id={batch_id}/run={run}")
-        one = d.where(F.col("batch_id") == batch_id)
-        batch = shop.bucket(shop.stamped(shop.typed(good), one), "created_date")
-        table.upsert(batch.select(*shop.CUSTOMER_TABLE.fieldNames()), instant, batch_id)
-        made += 1
+    waiting = [(instant, batch_id) for instant, batch_id in shop.delivery_order(d) if batch_id not in done]
+    for part in in_parts(waiting[:stop_after]):
+        ids = F.col("batch_id").isin([batch_id for _, batch_id in part])
+        good, bad = _split_raw(feed.where(ids), shop.reject_reason())
+        _quarantine(bad, path)
+        batch = shop.bucket(shop.stamped(shop.typed(good), d.where(ids)), "created_date")
+        table.upsert(batch.select(COMMIT, *shop.CUSTOMER_TABLE.fieldNames()), part)
     return table
 
 
@@ -228,7 +221,7 @@ def load_dimension(spark: SparkSession, folder: str, path: str, entity: str,
     lies; rejected rows go to quarantine beside the table.
 
     The changes of all deliveries are worked out together and written by one job. With
-    ``restamp`` every delivery starts its keys' versions anew and is applied by itself."""
+    ``restamp`` every delivery starts its keys' versions anew."""
     d = shop.deliveries(spark, folder, entity)
     if entity == "customers":
         name, schema, order, tracked = "customer_feed", shop.CUSTOMER_DIM, shop.CUSTOMER_ORDER, shop.CUSTOMER_TRACKED
@@ -238,15 +231,12 @@ def load_dimension(spark: SparkSession, folder: str, path: str, entity: str,
         name, schema, order, tracked = "order_feed", shop.ORDER_DIM, shop.ORDER_ORDER, shop.ORDER_TRACKED
         dim, table = spark.createDataFrame([], schema), KeyedTable(spark, path, DIMENSION_SPEC, schema, folders=False)
     feed = shop.read(spark, folder, name)
-    if restamp:
-        DeliveryApplier(table, feed, scd2_step(table, order, tracked, f"{path}/_quarantine", restamp))(d)
-        return table
     good, bad = _split_raw(feed, shop.reject_reason())
     _quarantine(bad.join(d.select("batch_id"), "batch_id", "left_semi"), path)
     loads = shop.stamped(shop.typed(good), d).withColumn(LOAD_TS, instant_time(COMMIT))
-    _, writes = replay(dim, latest_per_key(loads, ["id", LOAD_TS], order), "id", tracked)
-    rows = writes.withColumns({COMMIT: commit_instant(LOAD_TS), OP: F.lit(UPSERT)})
-    table.commit_many(rows, shop.delivery_order(d), "upsert")
+    loads = loads.select("id", *tracked, LOAD_TS)
+    _, writes = replay(dim, latest_per_key(loads, ["id", LOAD_TS], order), "id", tracked, restamp=restamp)
+    table.commit_many(writes.withColumn(COMMIT, commit_instant(LOAD_TS)), shop.delivery_order(d), "upsert")
     return table
 
 
@@ -329,16 +319,14 @@ def load_within_limit(spark: SparkSession, folder: str, table: KeyedTable, limit
     quarantine; nothing of a withheld one is ever visible.
     """
     d = shop.deliveries(spark, folder, "customers")
-    invalid, outcomes = shop.reject_reason().isNotNull(), []
-    for instant, batch_id in shop.delivery_order(d):
-        own = d.where(F.col("batch_id") == batch_id)
+    order = shop.delivery_order(d)
 
-        def prepare(rows: DataFrame, own: DataFrame = own) -> DataFrame:
-            return shop.bucket(shop.stamped(shop.typed(rows), own), "created_date").select(*table.schema.fieldNames())
+    def prepare(rows: DataFrame) -> DataFrame:
+        return shop.bucket(shop.stamped(shop.typed(rows), d), "created_date").select(COMMIT, *table.schema.fieldNames())
 
-        source = FileSource("parquet", f"{folder}/customer_feed.parquet", where=F.col("batch_id") == batch_id)
-        job = MeasuredJob(source, KeyedSink(table, instant, batch_id=batch_id), invalid, prepare, limit)
-        outcomes.append((batch_id, job.run(spark)))
+    source = FileSource("parquet", f"{folder}/customer_feed.parquet")
+    found = MeasuredJob(source, KeyedSink(table, order), shop.reject_reason().isNotNull(), prepare, limit).run_each(spark, "batch_id")
+    outcomes = [(batch_id, found.get(batch_id, Outcome(0, 0, True))) for _, batch_id in order]
     loaded = spark.createDataFrame([(b,) for b, o in outcomes if o.loaded], "batch_id long")
     rejected = shop.read(spark, folder, "customer_feed").withColumn("reason", shop.reject_reason()).where("reason is not null")
     _quarantine(rejected.join(F.broadcast(loaded), "batch_id", "left_semi"), table.path)

@@ -18,6 +18,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,18 +28,19 @@ from stowline.functions.columns import (
     commit_instant,
     day_bucket,
     instant_of,
+    instant_time,
     timestamp_of,
-    ts_literal,
 )
 from stowline.operators import keyed
 from stowline.operators.dedup import latest_per_key
-from stowline.operators.keyed import COMMIT, INSERT, KeySpec
-from stowline.operators.scd2 import ACTIVE, LOAD_TS, apply_load
+from stowline.operators.keyed import COMMIT, INSERT, OP, UPSERT, KeySpec
+from stowline.operators.scd2 import ACTIVE, LOAD_TS, apply_loads
 from stowline.plans import shop
-from stowline.plans.keyed_table import KeyedTable
+from stowline.plans.keyed_table import KeyedTable, in_parts
 
-#: Applies one delivery: its rows, its batch id and its commit instant.
-Step = Callable[[DataFrame, int, str], None]
+#: Applies deliveries: their rows with ``batch_id``, ``_commit_time`` and arrival time, and the
+#: (commit instant, batch id) of each in order.
+Step = Callable[[DataFrame, Sequence[tuple[str, int]]], None]
 
 
 def arrivals(spark: SparkSession, source: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
@@ -61,7 +63,8 @@ class DeliveryApplier:
     """Applies the listed deliveries in arrival order, once each.
 
     Called with rows of the list (``batch_id``, ``delivered_at``); ``feed`` holds the
-    rows of all deliveries with their ``batch_id``.
+    rows of all deliveries with their ``batch_id``. The list is applied in two halves, each
+    in one write that still makes one commit a delivery.
     """
 
     def __init__(self, table: KeyedTable, feed: DataFrame, apply: Step):
@@ -72,48 +75,46 @@ class DeliveryApplier:
     def __call__(self, listed: DataFrame, epoch_id: int = 0) -> None:
         due = listed.select(commit_instant("delivered_at").alias(COMMIT), "batch_id").orderBy("delivered_at", "batch_id").collect()
         done = self.table.committed_batches() if due else set()
-        for instant, batch_id in due:
-            if batch_id not in done:
-                self.apply(self.feed.where(F.col("batch_id") == batch_id), batch_id, instant)
-
-
-def accepted(rows: DataFrame, batch_id: int, quarantine: str) -> DataFrame:
-    """The delivery's loadable rows, typed; the others go to quarantine with their reason."""
+        waiting = {batch_id: instant for instant, batch_id in due if batch_id not in done}
+        if not waiting:
+            return
+        for part in in_parts(self.table.free_instants([(instant, batch_id) for batch_id, instant in waiting.items()]), 2):
+            ids = [batch_id for _, batch_id in part]
+            times = pa.table({"batch_id": ids, COMMIT: [instant for instant, _ in part], "_arrived": [waiting[b] for b in ids]})
+            # The plain list reaches the scan, which then opens the files of these deliveries only.
+            rows = self.feed.where(F.col("batch_id").isin(ids)).join(F.broadcast(self.table.spark.createDataFrame(times)), "batch_id")
+            self.apply(rows.withColumn(shop.STAMP, instant_time("_arrived")).drop("_arrived"), part)
+
+
+def accepted(rows: DataFrame, quarantine: str) -> DataFrame:
+    """The loadable rows, typed; the others go to quarantine with their reason."""
     tagged = rows.withColumn("reason", shop.reject_reason())
-    tagged.where(F.col("reason").isNotNull()).drop("batch_id").write.parquet(
-        f"{quarantine}/batch_id={batch_id}/run={uuid.uuid4().hex}")
+    tagged.where(F.col("reason").isNotNull()).write.parquet(f"{quarantine}/run={uuid.uuid4().hex}")
     return shop.typed(tagged.where(F.col("reason").isNull()).drop("reason"))
 
 
 def keyed_upsert_step(table: KeyedTable, bucket_from: str, pattern: str, quarantine: str) -> Step:
-    """One delivery as an upsert commit: parse, quarantine, bucket, precombine."""
+    """Deliveries as upsert commits: parse, quarantine, bucket, precombine."""
 
-    def apply(rows: DataFrame, batch_id: int, instant: str) -> None:
-        out = accepted(rows, batch_id, quarantine).withColumns(
-            {"date": day_bucket(bucket_from, pattern), shop.STAMP: ts_literal(timestamp_of(instant))})
-        table.upsert(out.select(*table.schema.fieldNames()), instant, batch_id)
+    def apply(rows: DataFrame, commits: Sequence[tuple[str, int]]) -> None:
+        out = accepted(rows, quarantine).withColumn("date", day_bucket(bucket_from, pattern))
+        table.upsert(out.select(COMMIT, *table.schema.fieldNames()), commits)
 
     return apply
 
 
-def scd2_step(table: KeyedTable, order: Sequence[str], tracked: Sequence[str], quarantine: str,
-              restamp: bool = False) -> Step:
-    """One delivery as a type 2 commit against the dimension's current state.
-
-    With ``restamp``, the version of every delivered key starts anew even if nothing
-    changed.
-    """
+def scd2_step(table: KeyedTable, order: Sequence[str], tracked: Sequence[str], quarantine: str) -> Step:
+    """Deliveries as type 2 commits against the dimension's current state."""
 
-    def apply(rows: DataFrame, batch_id: int, instant: str) -> None:
-        load_ts = ts_literal(timestamp_of(instant))
-        good = accepted(rows, batch_id, quarantine).drop("batch_id").withColumn(LOAD_TS, load_ts)
+    def apply(rows: DataFrame, commits: Sequence[tuple[str, int]]) -> None:
+        good = accepted(rows, quarantine).withColumn(LOAD_TS, instant_time(COMMIT)).drop("batch_id", COMMIT, shop.STAMP)
         cand = latest_per_key(good, ["id", LOAD_TS], order)
-        # Only the delivery's keys can change: restrict the log to them (whole
+        # Only the deliveries' keys can change: restrict the log to them (whole
         # identities, so the snapshot rule is unaffected) before reading state.
         log = table.log().join(cand.select("id").distinct(), "id", "left_semi")
         dim = keyed.snapshot(log, table.spec).drop(COMMIT)
-        out = apply_load(dim.where(F.col(ACTIVE)), cand.drop(LOAD_TS), "id", tracked, load_ts, restamp)
-        table.commit(out, instant, "upsert", batch_id)
+        out = apply_loads(dim.where(F.col(ACTIVE)), cand, "id", tracked)
+        table.commit_many(out.withColumn(COMMIT, commit_instant(LOAD_TS)), commits, "upsert")
 
     return apply
 
@@ -139,23 +140,24 @@ ARRIVAL_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
 
 
 def arrival_step(table: KeyedTable) -> Step:
-    """One delivery's arrival record as an upsert commit keyed by batch id."""
+    """Each delivery's arrival record as an upsert commit keyed by batch id."""
 
-    def apply(rows: DataFrame, batch_id: int, instant: str) -> None:
-        out = rows.select("batch_id", "entity", "delivered_at")
-        table.commit(keyed.tag(out, keyed.UPSERT, instant), instant, "upsert", batch_id)
+    def apply(rows: DataFrame, commits: Sequence[tuple[str, int]]) -> None:
+        out = rows.select(COMMIT, "batch_id", "entity", "delivered_at")
+        table.commit_many(out.withColumn(OP, F.lit(UPSERT)), commits, "upsert")
 
     return apply
 
 
 def count_step(table: KeyedTable) -> Step:
-    """One delivery's arrival counts as an upsert commit keyed by batch id."""
+    """Each delivery's arrival counts as an upsert commit keyed by batch id."""
 
-    def apply(rows: DataFrame, batch_id: int, instant: str) -> None:
+    def apply(rows: DataFrame, commits: Sequence[tuple[str, int]]) -> None:
         bad = shop.reject_reason().isNotNull()
-        counts = rows.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(bad, 1)).alias("invalid_rows"))
-        out = counts.select(F.lit(batch_id).cast("long").alias("batch_id"), "rows", "invalid_rows")
-        table.commit(keyed.tag(out, keyed.UPSERT, instant), instant, "upsert", batch_id)
+        counts = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("invalid_rows"))
+        listed = table.spark.createDataFrame(commits, f"{COMMIT} string, batch_id long")  # some have no rows
+        out = listed.join(counts, "batch_id", "left").fillna(0, ["rows", "invalid_rows"])
+        table.commit_many(out.withColumn(OP, F.lit(UPSERT)), commits, "upsert")
 
     return apply
 
