@@ -37,3 +37,10 @@ def test_restamped_dimension(spark, backlog):
     check(table, 1)
     assert table.snapshot().where("is_active and day(effective_start_date) = 13").count() == 2
     assert table.snapshot().where("id = 2").count() == 1
+
+
+def test_load_with_a_limit_of_rejects(spark, backlog):
+    table = KeyedTable(spark, work_folder(spark, "backlog"), loads.CUSTOMER_UPSERT, shop.CUSTOMER_TABLE, folders=False)
+    outcomes = loads.load_within_limit(spark, backlog, table, 0.0)
+    assert [(b, o.rows, o.rejected, o.loaded) for b, o in outcomes] == [(b, 2, 0, True) for b in range(1, COUNT + 1)]
+    check(table, 1)
