@@ -44,3 +44,7 @@ def test_load_with_a_limit_of_rejects(spark, backlog):
     outcomes = loads.load_within_limit(spark, backlog, table, 0.0)
     assert [(b, o.rows, o.rejected, o.loaded) for b, o in outcomes] == [(b, 2, 0, True) for b in range(1, COUNT + 1)]
     check(table, 1)
+
+
+def test_resumable_load(spark, backlog):
+    check(loads.resume_upsert(spark, backlog, work_folder(spark, "backlog")), 4)
