@@ -48,3 +48,17 @@ def test_load_with_a_limit_of_rejects(spark, backlog):
 
 def test_resumable_load(spark, backlog):
     check(loads.resume_upsert(spark, backlog, work_folder(spark, "backlog")), 4)
+
+
+def apply(spark, folder, table, step):
+    """Applies every delivery to the table as a micro-batch that lists them all would."""
+    listed = shop.deliveries(spark, folder, "customers")
+    streaming.DeliveryApplier(table, shop.read(spark, folder, "customer_feed"), step)(listed)
+    check(table, 2)
+
+
+def test_streamed_dimension(spark, backlog):
+    path = work_folder(spark, "backlog")
+    table = KeyedTable(spark, path, streaming.DIMENSION_SPEC, shop.CUSTOMER_DIM, folders=False)
+    apply(spark, backlog, table, streaming.scd2_step(table, shop.CUSTOMER_ORDER, shop.CUSTOMER_TRACKED, f"{path}/quarantine"))
+    assert {(r.id, r["count"]) for r in table.snapshot().groupBy("id").count().collect()} == {(1, COUNT), (2, 1)}
