@@ -62,3 +62,11 @@ def test_streamed_dimension(spark, backlog):
     table = KeyedTable(spark, path, streaming.DIMENSION_SPEC, shop.CUSTOMER_DIM, folders=False)
     apply(spark, backlog, table, streaming.scd2_step(table, shop.CUSTOMER_ORDER, shop.CUSTOMER_TRACKED, f"{path}/quarantine"))
     assert {(r.id, r["count"]) for r in table.snapshot().groupBy("id").count().collect()} == {(1, COUNT), (2, 1)}
+
+
+@pytest.mark.parametrize("bucket_from", ["created_date"])
+def test_streamed_upsert(spark, backlog, bucket_from):
+    path = work_folder(spark, "backlog")
+    table = KeyedTable(spark, path, loads.CUSTOMER_UPSERT, shop.CUSTOMER_TABLE, folders=False)
+    apply(spark, backlog, table, streaming.keyed_upsert_step(table, bucket_from, "yyyyMMdd", f"{path}/quarantine"))
+    assert {r.name for r in table.snapshot().collect()} == {f"n{COUNT}", "same"}
