@@ -70,3 +70,9 @@ def test_streamed_upsert(spark, backlog, bucket_from):
     table = KeyedTable(spark, path, loads.CUSTOMER_UPSERT, shop.CUSTOMER_TABLE, folders=False)
     apply(spark, backlog, table, streaming.keyed_upsert_step(table, bucket_from, "yyyyMMdd", f"{path}/quarantine"))
     assert {r.name for r in table.snapshot().collect()} == {f"n{COUNT}", "same"}
+
+
+def test_streamed_counts(spark, backlog):
+    table = KeyedTable(spark, work_folder(spark, "backlog"), streaming.KeySpec("batch_id"), streaming.COUNT_SCHEMA)
+    apply(spark, backlog, table, streaming.count_step(table))
+    assert table.snapshot().agg(F.sum("rows"), F.sum("invalid_rows")).first() == (2 * COUNT, 0)
