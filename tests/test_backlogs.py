@@ -64,7 +64,7 @@ def test_streamed_dimension(spark, backlog):
     assert {(r.id, r["count"]) for r in table.snapshot().groupBy("id").count().collect()} == {(1, COUNT), (2, 1)}
 
 
-@pytest.mark.parametrize("bucket_from", ["created_date"])
+@pytest.mark.parametrize("bucket_from", ["created_date", "updated_date"])
 def test_streamed_upsert(spark, backlog, bucket_from):
     path = work_folder(spark, "backlog")
     table = KeyedTable(spark, path, loads.CUSTOMER_UPSERT, shop.CUSTOMER_TABLE, folders=False)
