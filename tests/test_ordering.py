@@ -51,3 +51,4 @@ def test_any_order_and_restarts_give_the_same_table(spark, small, seed):
     run()
     assert rows(table.snapshot()) == rows(loads.load_customers_upsert(spark, small))
     assert len(table.records()) == len(order)
+    assert len({c.write for c in table.records()}) < len(order)  # deliveries share writes
