@@ -76,3 +76,9 @@ def test_streamed_counts(spark, backlog):
     table = KeyedTable(spark, work_folder(spark, "backlog"), streaming.KeySpec("batch_id"), streaming.COUNT_SCHEMA)
     apply(spark, backlog, table, streaming.count_step(table))
     assert table.snapshot().agg(F.sum("rows"), F.sum("invalid_rows")).first() == (2 * COUNT, 0)
+
+
+def test_a_table_without_folders_is_written_without_a_shuffle(spark):
+    table = KeyedTable(spark, work_folder(spark, "backlog"), streaming.KeySpec("batch_id"), streaming.COUNT_SCHEMA, folders=False)
+    table.bulk_insert(spark.range(0, 30, 1, 3).selectExpr("id batch_id", "id rows", "id invalid_rows"), "20230101000000000")
+    assert len(spark.read.parquet(table.data_path).inputFiles()) == 3 and table.snapshot().count() == 30
