@@ -74,7 +74,7 @@ def load_backlog(spark: SparkSession, folder: str, path: str, entity: str,
     _quarantine(bad, path)
     batch = shop.bucket(shop.stamped(shop.typed(good), d), bucket_from, pattern)
     rows = keyed.precombine(batch.select(COMMIT, *schema.fieldNames()), spec, within=[COMMIT])
-    table = KeyedTable(spark, path, spec, schema)
+    table = KeyedTable(spark, path, spec, schema, gather=pattern != YEAR_PATTERN)
     table.commit_many(rows.withColumn(OP, F.lit(UPSERT)), shop.delivery_order(d), "upsert")
     return table
 

@@ -82,3 +82,12 @@ def test_a_table_without_folders_is_written_without_a_shuffle(spark):
     table = KeyedTable(spark, work_folder(spark, "backlog"), streaming.KeySpec("batch_id"), streaming.COUNT_SCHEMA, folders=False)
     table.bulk_insert(spark.range(0, 30, 1, 3).selectExpr("id batch_id", "id rows", "id invalid_rows"), "20230101000000000")
     assert len(spark.read.parquet(table.data_path).inputFiles()) == 3 and table.snapshot().count() == 30
+
+
+def test_few_partition_values_are_written_without_a_shuffle(spark):
+    spec = streaming.KeySpec("batch_id", "entity")
+    table = KeyedTable(spark, work_folder(spark, "backlog"), spec, streaming.ARRIVAL_SCHEMA, gather=False)
+    rows = spark.range(0, 30, 1, 3).selectExpr("id batch_id", "if(id % 2 = 0, 'a', 'b') entity", "timestamp'2023-01-01' delivered_at")
+    table.bulk_insert(rows, "20230101000000000")
+    assert len(spark.read.parquet(table.data_path).inputFiles()) == 6  # a file for each of 3 tasks and 2 values
+    assert table.snapshot(partitions=["a"]).count() == 15
