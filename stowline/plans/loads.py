@@ -234,7 +234,7 @@ def load_dimension(spark: SparkSession, folder: str, path: str, entity: str,
     good, bad = _split_raw(feed, shop.reject_reason())
     _quarantine(bad.join(d.select("batch_id"), "batch_id", "left_semi"), path)
     loads = shop.stamped(shop.typed(good), d).withColumn(LOAD_TS, instant_time(COMMIT))
-    loads = loads.select("id", *tracked, LOAD_TS)
+    loads = loads.select("id", *tracked, LOAD_TS).repartition("id")  # the one shuffle that all steps on a key share
     _, writes = replay(dim, latest_per_key(loads, ["id", LOAD_TS], order), "id", tracked, restamp=restamp)
     table.commit_many(writes.withColumn(COMMIT, commit_instant(LOAD_TS)), shop.delivery_order(d), "upsert")
     return table

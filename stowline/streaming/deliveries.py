@@ -108,7 +108,7 @@ def scd2_step(table: KeyedTable, order: Sequence[str], tracked: Sequence[str], q
 
     def apply(rows: DataFrame, commits: Sequence[tuple[str, int]]) -> None:
         good = accepted(rows, quarantine).withColumn(LOAD_TS, instant_time(COMMIT)).drop("batch_id", COMMIT, shop.STAMP)
-        cand = latest_per_key(good, ["id", LOAD_TS], order)
+        cand = latest_per_key(good.repartition("id"), ["id", LOAD_TS], order)  # all steps on a key share this shuffle
         # Only the deliveries' keys can change: restrict the log to them (whole
         # identities, so the snapshot rule is unaffected) before reading state.
         log = table.log().join(cand.select("id").distinct(), "id", "left_semi")

@@ -1,5 +1,7 @@
 """Loads of many waiting deliveries: one commit each, from far fewer writes."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +93,15 @@ def test_few_partition_values_are_written_without_a_shuffle(spark):
     table.bulk_insert(rows, "20230101000000000")
     assert len(spark.read.parquet(table.data_path).inputFiles()) == 6  # a file for each of 3 tasks and 2 values
     assert table.snapshot(partitions=["a"]).count() == 15
+
+
+def test_type_2_load_shuffles_changes_by_key_alone(spark, backlog, monkeypatch):
+    plans, write = [], KeyedTable.commit_many
+
+    def seen(self, rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(self, rows, *args, **kwargs)
+
+    monkeypatch.setattr(KeyedTable, "commit_many", seen)
+    table = loads.load_dimension(spark, backlog, work_folder(spark, "backlog"), "customers")
+    assert len(plans) == 1 and not re.search(r"hashpartitioning\([^)]*_load_ts", plans[0])
