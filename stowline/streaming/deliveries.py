@@ -155,7 +155,7 @@ def count_step(table: KeyedTable) -> Step:
     def apply(rows: DataFrame, commits: Sequence[tuple[str, int]]) -> None:
         bad = shop.reject_reason().isNotNull()
         counts = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("invalid_rows"))
-        listed = table.spark.createDataFrame(commits, f"{COMMIT} string, batch_id long")  # some have no rows
+        listed = table.spark.createDataFrame(pa.table({COMMIT: [c for c, _ in commits], "batch_id": [b for _, b in commits]}))  # some have no rows
         out = listed.join(counts, "batch_id", "left").fillna(0, ["rows", "invalid_rows"])
         table.commit_many(out.withColumn(OP, F.lit(UPSERT)), commits, "upsert")
 

@@ -105,3 +105,17 @@ def test_type_2_load_shuffles_changes_by_key_alone(spark, backlog, monkeypatch):
     monkeypatch.setattr(KeyedTable, "commit_many", seen)
     table = loads.load_dimension(spark, backlog, work_folder(spark, "backlog"), "customers")
     assert len(plans) == 1 and not re.search(r"hashpartitioning\([^)]*_load_ts", plans[0])
+
+
+def test_commit_records_are_made_without_python_workers(spark, monkeypatch):
+    made, create = [], type(spark).createDataFrame
+
+    def seen(*args, **kwargs):
+        made.append(create(*args, **kwargs))
+        return made[-1]
+
+    table = KeyedTable(spark, work_folder(spark, "backlog"), streaming.KeySpec("batch_id"), streaming.COUNT_SCHEMA)
+    monkeypatch.setattr(type(spark), "createDataFrame", seen)
+    table.bulk_insert(spark.range(3).selectExpr("id batch_id", "id rows", "id invalid_rows"), "20230101000000000")
+    assert len(made) == 1 and made[0].isLocal()
+    assert [(c.instant, c.operation, c.batch_id, c.restored_to, c.number) for c in table.records()] == [("20230101000000000", "bulk_insert", None, None, 1)]
