@@ -63,14 +63,15 @@ class DeliveryApplier:
     """Applies the listed deliveries in arrival order, once each.
 
     Called with rows of the list (``batch_id``, ``delivered_at``); ``feed`` holds the
-    rows of all deliveries with their ``batch_id``. The list is applied in two halves, each
-    in one write that still makes one commit a delivery.
+    rows of all deliveries with their ``batch_id``. The list is applied in at most ``writes``
+    writes, each of which still makes one commit a delivery.
     """
 
-    def __init__(self, table: KeyedTable, feed: DataFrame, apply: Step):
+    def __init__(self, table: KeyedTable, feed: DataFrame, apply: Step, writes: int = 1):
         self.table = table
         self.feed = feed
         self.apply = apply
+        self.writes = writes
 
     def __call__(self, listed: DataFrame, epoch_id: int = 0) -> None:
         due = listed.select(commit_instant("delivered_at").alias(COMMIT), "batch_id").orderBy("delivered_at", "batch_id").collect()
@@ -78,7 +79,7 @@ class DeliveryApplier:
         waiting = {batch_id: instant for instant, batch_id in due if batch_id not in done}
         if not waiting:
             return
-        for part in in_parts(self.table.free_instants([(instant, batch_id) for batch_id, instant in waiting.items()]), 2):
+        for part in in_parts(self.table.free_instants([(instant, batch_id) for batch_id, instant in waiting.items()]), self.writes):
             ids = [batch_id for _, batch_id in part]
             times = pa.table({"batch_id": ids, COMMIT: [instant for instant, _ in part], "_arrived": [waiting[b] for b in ids]})
             # The plain list reaches the scan, which then opens the files of these deliveries only.

@@ -48,7 +48,11 @@ def in_order(arrivals: DataFrame) -> DataFrame:
 
 
 def ordered_upsert_stream(spark: SparkSession, arrivals: DataFrame, feed: DataFrame, root: str) -> tuple[KeyedTable, Callable[[], None]]:
-    """A customer table under ``root`` and the job that upserts arrivals into it in their true order."""
+    """A customer table under ``root`` and the job that upserts arrivals into it in their true order.
+
+    A gap that closes can let go of many deliveries at once. They are applied in two writes, so a
+    stop repeats one half at most.
+    """
     table = KeyedTable(spark, f"{root}/table", KeySpec("id", "date", shop.CUSTOMER_ORDER), shop.CUSTOMER_TABLE, folders=False)
-    handle = DeliveryApplier(table, feed, keyed_upsert_step(table, "created_date", DAY_PATTERN, f"{root}/quarantine"))
+    handle = DeliveryApplier(table, feed, keyed_upsert_step(table, "created_date", DAY_PATTERN, f"{root}/quarantine"), writes=2)
     return table, lambda: run_stream(in_order(arrivals), f"{root}/checkpoint", handle)

@@ -56,7 +56,7 @@ def apply(spark, folder, table, step):
     """Applies every delivery to the table as a micro-batch that lists them all would."""
     listed = shop.deliveries(spark, folder, "customers")
     streaming.DeliveryApplier(table, shop.read(spark, folder, "customer_feed"), step)(listed)
-    check(table, 2)
+    check(table, 1)
 
 
 def test_streamed_dimension(spark, backlog):
