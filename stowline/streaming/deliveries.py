@@ -113,7 +113,7 @@ def scd2_step(table: KeyedTable, order: Sequence[str], tracked: Sequence[str], q
         # Only the deliveries' keys can change: restrict the log to them (whole
         # identities, so the snapshot rule is unaffected) before reading state.
         log = table.log().join(cand.select("id").distinct(), "id", "left_semi")
-        dim = keyed.snapshot(log, table.spec).drop(COMMIT)
+        dim = keyed.snapshot_in_one_shuffle(log, table.spec).drop(COMMIT)
         out = apply_loads(dim.where(F.col(ACTIVE)), cand, "id", tracked)
         table.commit_many(out.withColumn(COMMIT, commit_instant(LOAD_TS)), commits, "upsert")
 

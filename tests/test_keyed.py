@@ -34,6 +34,9 @@ def test_snapshot_rule(spark):
     got = rows(keyed.snapshot(log, SPEC))
     assert got == [("001", 1, "d1", "a"), ("001", 1, "d1", "a"), ("002", 1, "d9", "other partition"),
                    ("002", 2, "d1", "b2"), ("003", 3, None, "n2"), ("004", 4, "d2", "back")]
+    once = keyed.snapshot_in_one_shuffle(log, SPEC)
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows(once) == got
     assert rows(keyed.as_of(log, SPEC, "000")) == []
     assert ("002", 2, "d1", "b2") in rows(keyed.as_of(log, SPEC, "002"))
     assert rows(keyed.as_of(log, SPEC, "999")) == got
