@@ -75,11 +75,12 @@ class DeliveryApplier:
 
     def __call__(self, listed: DataFrame, epoch_id: int = 0) -> None:
         due = listed.select(commit_instant("delivered_at").alias(COMMIT), "batch_id").orderBy("delivered_at", "batch_id").collect()
-        done = self.table.committed_batches() if due else set()
+        known = self.table.records() if due else []
+        done = self.table.committed_batches(known)
         waiting = {batch_id: instant for instant, batch_id in due if batch_id not in done}
         if not waiting:
             return
-        for part in in_parts(self.table.free_instants([(instant, batch_id) for batch_id, instant in waiting.items()]), self.writes):
+        for part in in_parts(self.table.free_instants([(instant, batch_id) for batch_id, instant in waiting.items()], known), self.writes):
             ids = [batch_id for _, batch_id in part]
             times = pa.table({"batch_id": ids, COMMIT: [instant for instant, _ in part], "_arrived": [waiting[b] for b in ids]})
             # The plain list reaches the scan, which then opens the files of these deliveries only.

@@ -80,6 +80,16 @@ def test_streamed_counts(spark, backlog):
     assert table.snapshot().agg(F.sum("rows"), F.sum("invalid_rows")).first() == (2 * COUNT, 0)
 
 
+def test_a_micro_batch_reads_the_commit_records_twice(spark, backlog, monkeypatch):
+    """Once to see what is waiting and once to number its own write."""
+    table = KeyedTable(spark, work_folder(spark, "backlog"), streaming.KeySpec("batch_id"), streaming.COUNT_SCHEMA)
+    reads, records = [], KeyedTable.records
+    monkeypatch.setattr(KeyedTable, "records", lambda self: reads.append(self) or records(self))
+    listed = shop.deliveries(spark, backlog, "customers")
+    streaming.DeliveryApplier(table, shop.read(spark, backlog, "customer_feed"), streaming.count_step(table))(listed)
+    assert len(reads) == 2
+
+
 def test_a_table_without_folders_is_written_without_a_shuffle(spark):
     table = KeyedTable(spark, work_folder(spark, "backlog"), streaming.KeySpec("batch_id"), streaming.COUNT_SCHEMA, folders=False)
     table.bulk_insert(spark.range(0, 30, 1, 3).selectExpr("id batch_id", "id rows", "id invalid_rows"), "20230101000000000")
