@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -327,7 +328,7 @@ def load_within_limit(spark: SparkSession, folder: str, table: KeyedTable, limit
     source = FileSource("parquet", f"{folder}/customer_feed.parquet")
     found = MeasuredJob(source, KeyedSink(table, order), shop.reject_reason().isNotNull(), prepare, limit).run_each(spark, "batch_id")
     outcomes = [(batch_id, found.get(batch_id, Outcome(0, 0, True))) for _, batch_id in order]
-    loaded = spark.createDataFrame([(b,) for b, o in outcomes if o.loaded], "batch_id long")
+    loaded = spark.createDataFrame(pa.table({"batch_id": pa.array([b for b, o in outcomes if o.loaded], pa.int64())}))
     rejected = shop.read(spark, folder, "customer_feed").withColumn("reason", shop.reject_reason()).where("reason is not null")
     _quarantine(rejected.join(F.broadcast(loaded), "batch_id", "left_semi"), table.path)
     return outcomes
@@ -336,10 +337,11 @@ def load_within_limit(spark: SparkSession, folder: str, table: KeyedTable, limit
 def load_customers_with_reject_limit(spark: SparkSession, folder: str, limit: float = 0.005) -> DataFrame:
     """What became of each customer delivery under a limit of invalid rows, and the table's size after its turn."""
     table = KeyedTable(spark, work_folder(spark, "customers_within_limit"), CUSTOMER_UPSERT, shop.CUSTOMER_TABLE, folders=False)
-    outcomes = [(b, o.rows, o.rejected, o.loaded) for b, o in load_within_limit(spark, folder, table, limit)]
+    outcomes = [{"batch_id": b, "rows": o.rows, "rejected": o.rejected, "loaded": o.loaded} for b, o in load_within_limit(spark, folder, table, limit)]
+    kinds = pa.schema([("batch_id", pa.int64()), ("rows", pa.int64()), ("rejected", pa.int64()), ("loaded", pa.bool_())])
     # Upserts only ever add identities, so each counts from the commit that first wrote it.
     born = table.log().groupBy("id", "date").agg(F.min(COMMIT).alias(COMMIT)).groupBy(COMMIT).agg(F.count(F.lit(1)).alias("new"))
-    report = (shop.deliveries(spark, folder, "customers").join(spark.createDataFrame(outcomes, "batch_id long, rows long, rejected long, loaded boolean"), "batch_id")
+    report = (shop.deliveries(spark, folder, "customers").join(spark.createDataFrame(pa.Table.from_pylist(outcomes, kinds)), "batch_id")
               .join(born, COMMIT, "left"))
     so_far = F.coalesce(F.sum("new").over(Window.orderBy(COMMIT)), F.lit(0))  # one row a delivery
     return report.select("batch_id", "rows", "rejected", "loaded", so_far.alias("table_rows"))

@@ -52,6 +52,19 @@ def test_resumable_load(spark, backlog):
     check(loads.resume_upsert(spark, backlog, work_folder(spark, "backlog")), 4)
 
 
+def test_load_with_a_limit_needs_no_python_workers(spark, backlog, monkeypatch):
+    made, create = [], type(spark).createDataFrame
+
+    def seen(*args, **kwargs):
+        made.append(create(*args, **kwargs))
+        return made[-1]
+
+    monkeypatch.setattr(type(spark), "createDataFrame", seen)
+    report = loads.load_customers_with_reject_limit(spark, backlog)
+    assert made and all(frame.isLocal() for frame in made)
+    assert {tuple(r) for r in report.collect()} == {(b, 2, 0, True, 2) for b in range(1, COUNT + 1)}
+
+
 def apply(spark, folder, table, step):
     """Applies every delivery to the table as a micro-batch that lists them all would."""
     listed = shop.deliveries(spark, folder, "customers")
