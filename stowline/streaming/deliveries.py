@@ -49,14 +49,22 @@ def arrivals(spark: SparkSession, source: str, schema: T.StructType, max_files:
             .option("latestFirst", "false").parquet(source))
 
 
-def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
+               state_parts: int | None = None) -> None:
     """Run ``handle`` on every micro-batch until the files present are drained.
 
     A failure inside ``handle`` stops the query; running it again with the same
-    checkpoint resumes with the micro-batch that failed.
+    checkpoint resumes with the micro-batch that failed. The stream's state, if it keeps
+    any, has ``state_parts`` parts, or as many as a shuffle; a checkpoint keeps its first number.
     """
-    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(name)
+    settings.set(name, str(state_parts or usual))
+    try:  # a stream copies the session's settings when it starts
+        query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        settings.set(name, usual)
+    query.awaitTermination()
 
 
 class DeliveryApplier:
@@ -74,7 +82,9 @@ class DeliveryApplier:
         self.writes = writes
 
     def __call__(self, listed: DataFrame, epoch_id: int = 0) -> None:
-        due = listed.select(commit_instant("delivered_at").alias(COMMIT), "batch_id").orderBy("delivered_at", "batch_id").collect()
+        # Sorted in one part: a sort over several would first sample the micro-batch, and so run the stream's steps twice.
+        due = (listed.repartition(1).sortWithinPartitions("delivered_at", "batch_id")
+               .select(commit_instant("delivered_at").alias(COMMIT), "batch_id").collect())
         known = self.table.records() if due else []
         done = self.table.committed_batches(known)
         waiting = {batch_id: instant for instant, batch_id in due if batch_id not in done}

@@ -55,4 +55,5 @@ def ordered_upsert_stream(spark: SparkSession, arrivals: DataFrame, feed: DataFr
     """
     table = KeyedTable(spark, f"{root}/table", KeySpec("id", "date", shop.CUSTOMER_ORDER), shop.CUSTOMER_TABLE, folders=False)
     handle = DeliveryApplier(table, feed, keyed_upsert_step(table, "created_date", DAY_PATTERN, f"{root}/quarantine"), writes=2)
-    return table, lambda: run_stream(in_order(arrivals), f"{root}/checkpoint", handle)
+    # The state is a single group of deliveries, so more parts would only be empty tasks.
+    return table, lambda: run_stream(in_order(arrivals), f"{root}/checkpoint", handle, state_parts=1)

@@ -103,6 +103,19 @@ def test_a_micro_batch_reads_the_commit_records_twice(spark, backlog, monkeypatc
     assert len(reads) == 2
 
 
+def test_a_micro_batch_is_computed_once(spark, backlog):
+    table, computed = KeyedTable(spark, work_folder(spark, "backlog"), streaming.KeySpec("batch_id"), streaming.COUNT_SCHEMA), spark.sparkContext.accumulator(0)
+
+    def counted(batch_id):
+        computed.add(1)
+        return batch_id
+
+    listed = shop.deliveries(spark, backlog, "customers").repartition(3).withColumn("batch_id", F.udf(counted, "long").asNondeterministic()("batch_id"))
+    streaming.DeliveryApplier(table, shop.read(spark, backlog, "customer_feed"), streaming.count_step(table))(listed)
+    assert computed.value == len(table.timeline()) == COUNT
+    assert [c.batch_id for c in table.records()] == list(range(1, COUNT + 1))
+
+
 def test_a_table_without_folders_is_written_without_a_shuffle(spark):
     table = KeyedTable(spark, work_folder(spark, "backlog"), streaming.KeySpec("batch_id"), streaming.COUNT_SCHEMA, folders=False)
     table.bulk_insert(spark.range(0, 30, 1, 3).selectExpr("id batch_id", "id rows", "id invalid_rows"), "20230101000000000")

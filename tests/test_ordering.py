@@ -52,3 +52,15 @@ def test_any_order_and_restarts_give_the_same_table(spark, small, seed):
     assert rows(table.snapshot()) == rows(loads.load_customers_upsert(spark, small))
     assert len(table.records()) == len(order)
     assert len({c.write for c in table.records()}) < len(order)  # deliveries share writes
+
+
+def test_state_is_one_part_and_shuffles_keep_their_size(spark, small):
+    root, parts = work_folder(spark, "ordering"), spark.conf.get("spark.sql.shuffle.partitions")
+    number = F.row_number().over(Window.orderBy("delivered_at", "batch_id"))
+    listed = shop.deliveries(spark, small, "customers").select("batch_id", "delivered_at", number.alias("number"))
+    listed.where("number = 1").write.parquet(f"{root}/list")
+    table, run = ordered_upsert_stream(spark, streaming.arrivals(spark, f"{root}/list", listed.schema), shop.read(spark, small, "customer_feed"), root)
+    run()
+    assert len(table.committed_batches()) == 1
+    assert {r.numPartitions for r in spark.read.format("state-metadata").load(f"{root}/checkpoint").collect()} == {1}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == parts
