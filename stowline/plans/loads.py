@@ -148,9 +148,11 @@ def resume_upsert(spark: SparkSession, folder: str, path: str,
     """
     table = KeyedTable(spark, path, CUSTOMER_UPSERT, shop.CUSTOMER_TABLE, folders=False)
     done = table.committed_batches()
-    d = shop.deliveries(spark, folder, "customers")
+    # One row a delivery, worked out once for all writes.
+    known = shop.deliveries(spark, folder, "customers").orderBy("delivered_at", "batch_id").toArrow()
+    d = spark.createDataFrame(known)
     feed = shop.read(spark, folder, "customer_feed")
-    waiting = [(instant, batch_id) for instant, batch_id in shop.delivery_order(d) if batch_id not in done]
+    waiting = [(r[COMMIT], r["batch_id"]) for r in known.select([COMMIT, "batch_id"]).to_pylist() if r["batch_id"] not in done]
     for part in in_parts(waiting[:stop_after]):
         ids = F.col("batch_id").isin([batch_id for _, batch_id in part])
         good, bad = _split_raw(feed.where(ids), shop.reject_reason())

@@ -52,6 +52,18 @@ def test_resumable_load(spark, backlog):
     check(loads.resume_upsert(spark, backlog, work_folder(spark, "backlog")), 4)
 
 
+def test_resumable_load_works_out_its_deliveries_once(spark, backlog, monkeypatch):
+    plans, write = [], KeyedTable.commit_many
+
+    def seen(self, rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(self, rows, *args, **kwargs)
+
+    monkeypatch.setattr(KeyedTable, "commit_many", seen)
+    loads.resume_upsert(spark, backlog, work_folder(spark, "backlog"))
+    assert len(plans) == 4 and not any("Window" in plan for plan in plans)
+
+
 def test_load_with_a_limit_needs_no_python_workers(spark, backlog, monkeypatch):
     made, create = [], type(spark).createDataFrame
 
